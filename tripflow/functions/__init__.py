@@ -36,7 +36,7 @@ def parse_int(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Strict ``yyyy-MM-dd`` parse of a real calendar day; anything else gives 1970-01-01."""
     c = _col(c)
-    parsed = F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    parsed = F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
     return F.coalesce(parsed, F.lit(EPOCH))
 
 

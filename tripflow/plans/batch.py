@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import calendar, cleaning, frequency, pairs, paths
+from tripflow.operators import calendar, cleaning, feed, frequency, pairs, paths, pseudonyms, routes
 from tripflow.sources import tables
 
 # Passenger looked up by the companion search (the pooled account).
@@ -162,3 +162,68 @@ def next_destination_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def passenger_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return paths.passenger_profiles(_legs(spark, tables_dir), tables.passengers(spark, tables_dir))
+
+
+def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.route_counts(_legs(spark, tables_dir))
+
+
+def country_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.country_arrivals(_legs(spark, tables_dir))
+
+
+def top_routes_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.top_routes_per_year(_legs(spark, tables_dir))
+
+
+def country_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.country_values(tables.teleports(spark, tables_dir))
+
+
+def name_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.name_values(tables.passengers(spark, tables_dir))
+
+
+def ingest_teleport_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.ingest_teleport_feed(tables.teleport_lines(spark, tables_dir))
+
+
+def ingest_passenger_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.ingest_passenger_feed(tables.passenger_lines(spark, tables_dir))
+
+
+def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_rejects(tables.teleport_lines(spark, tables_dir))
+
+
+def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_quality_report(tables.teleport_lines(spark, tables_dir))
+
+
+def pseudonym_id_map(spark: SparkSession, tables_dir: str,
+                     seed: int = pseudonyms.DEFAULT_SEED,
+                     id_space: int = pseudonyms.DEFAULT_ID_SPACE) -> DataFrame:
+    return pseudonyms.id_map(tables.passengers(spark, tables_dir), seed, id_space)
+
+
+def pseudonym_name_map(spark: SparkSession, tables_dir: str,
+                       seed: int = pseudonyms.DEFAULT_SEED) -> DataFrame:
+    return pseudonyms.name_map(tables.passengers(spark, tables_dir), seed)
+
+
+def pseudonym_country_map(spark: SparkSession, tables_dir: str,
+                          seed: int = pseudonyms.DEFAULT_SEED) -> DataFrame:
+    return pseudonyms.country_map(tables.teleports(spark, tables_dir), seed)
+
+
+def country_map_json(spark: SparkSession, tables_dir: str,
+                     seed: int = pseudonyms.DEFAULT_SEED) -> DataFrame:
+    return pseudonyms.map_json(pseudonyms.country_map(tables.teleports(spark, tables_dir), seed))
+
+
+def apply_saved_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the trip log with the saved id map and the saved country map."""
+    return pseudonyms.pseudonymise_teleports(
+        tables.teleports(spark, tables_dir), tables.passenger_id_map(spark, tables_dir),
+        tables.country_pseudonyms(spark, tables_dir).withColumnRenamed("code", "country"),
+        broadcast_countries=False)

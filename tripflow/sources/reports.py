@@ -37,7 +37,7 @@ def write_report(df: DataFrame, path: str, headers: list[str], order: list[str],
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a one-part CSV report folder: (line_no, line), header first, no terminators."""
-    files = spark.read.option("wholetext", True).text(f"{path.rstrip('/')}/*.csv")
+    files = spark.read.text(f"{path.rstrip('/')}/*.csv", wholetext=True)
     parts = F.split(F.col("value"), "\r?\n")
     # A final line terminator leaves one empty trailing element, which is not a line.
     parts = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)) \
