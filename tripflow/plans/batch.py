@@ -12,7 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import calendar, cleaning, feed, frequency, pairs, paths, pseudonyms, routes
+from pyspark.sql import functions as F
+
+from tripflow.operators import (calendar, cleaning, feed, frequency, graph, pairs, paths,
+                                pseudonyms, routes, sketches)
 from tripflow.sources import tables
 
 # Passenger looked up by the companion search (the pooled account).
@@ -227,3 +230,78 @@ def apply_saved_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.teleports(spark, tables_dir), tables.passenger_id_map(spark, tables_dir),
         tables.country_pseudonyms(spark, tables_dir).withColumnRenamed("code", "country"),
         broadcast_countries=False)
+
+
+def approx_monthly_active_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_monthly_active_passengers(_legs(spark, tables_dir))
+
+
+def approx_trip_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_trip_size_quantiles(_legs(spark, tables_dir))
+
+
+def approx_frequent_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_frequent_passengers(_legs(spark, tables_dir))
+
+
+def approx_distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_pairs(_legs(spark, tables_dir))
+
+
+def _frequent_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Companion graph: frequent pairs of two different passengers.
+    return (pairs.frequent_companions(_legs(spark, tables_dir))
+            .where(F.col("passenger_id_1") < F.col("passenger_id_2")))
+
+
+def travel_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the frequent-companion graph."""
+    comps = graph.connected_components(_frequent_edges(spark, tables_dir),
+                                       "passenger_id_1", "passenger_id_2")
+    return comps.select(F.col("node").alias("passenger_id"),
+                        F.col("component").alias("group_id"), F.col("size"))
+
+
+def travel_trios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triples of passengers in which every two are frequent companions."""
+    tri = graph.triangles(_frequent_edges(spark, tables_dir), "passenger_id_1", "passenger_id_2")
+    return tri.select(F.col("n1").alias("passenger_id_1"), F.col("n2").alias("passenger_id_2"),
+                      F.col("n3").alias("passenger_id_3"))
+
+
+def _route_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (_legs(spark, tables_dir)
+            .where(F.col("origin").isNotNull() & F.col("destination").isNotNull()
+                   & (F.col("origin") != F.col("destination"))))
+
+
+def route_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fewest legs between every ordered pair of countries joined by observed routes."""
+    edges = _route_legs(spark, tables_dir).select("origin", "destination").distinct()
+    hops = graph.hop_distances(edges, "origin", "destination")
+    return hops.select(F.col("from_node").alias("from_country"),
+                       F.col("to_node").alias("to_country"), "hops")
+
+
+def country_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted PageRank of countries over clean legs; dangling countries spread evenly."""
+    legs = _legs(spark, tables_dir)
+    nodes = (legs.select(F.explode(F.array("origin", "destination")).alias("node"))
+             .where(F.col("node").isNotNull()))
+    edges = (_route_legs(spark, tables_dir).groupBy("origin", "destination")
+             .agg(F.count(F.lit(1)).alias("weight")))
+    ranks = graph.pagerank(edges, "origin", "destination", "weight", nodes=nodes)
+    return ranks.select(F.col("node").alias("country"), "rank")
+
+
+def companion_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted PageRank of passengers over the companion graph (both directions)."""
+    e = (pairs.companion_edges(_legs(spark, tables_dir))
+         .where(F.col("passenger_id_1") < F.col("passenger_id_2")))
+    both = (e.select(F.col("passenger_id_1").alias("src"), F.col("passenger_id_2").alias("dst"),
+                     F.col("teleports").alias("weight"))
+            .unionByName(e.select(F.col("passenger_id_2").alias("src"),
+                                  F.col("passenger_id_1").alias("dst"),
+                                  F.col("teleports").alias("weight"))))
+    ranks = graph.pagerank(both, "src", "dst", "weight")
+    return ranks.select(F.col("node").alias("passenger_id"), "rank")
