@@ -140,15 +140,8 @@ def trip_multiplicities(legs: DataFrame, trip: list[str]) -> DataFrame:
             .groupBy(*trip, "passenger_id").agg(F.count(F.lit(1)).alias("m")))
 
 
-def pair_weights(legs: DataFrame, trip: list[str] | None = None) -> DataFrame:
-    """(trip..., passenger_id_1, passenger_id_2, weight): row pairs per passenger pair per trip.
-
-    ``passenger_id_1 <= passenger_id_2``; a passenger listed ``m`` times
-    pairs with itself ``m(m-1)/2`` times.  Only pairs with weight > 0 are
-    kept.
-    """
-    trip = trip or ["teleport_id"]
-    mult = trip_multiplicities(legs, trip)
+def weights_from_multiplicities(mult: DataFrame, trip: list[str]) -> DataFrame:
+    """Pair weights from (trip..., passenger_id, m) rows; see ``pair_weights``."""
     a = mult.select(*trip, F.col("passenger_id").alias("passenger_id_1"), F.col("m").alias("m1"))
     b = mult.select(*trip, F.col("passenger_id").alias("passenger_id_2"), F.col("m").alias("m2"))
     joined = a.join(b, on=trip).where(F.col("passenger_id_1") <= F.col("passenger_id_2"))
@@ -159,6 +152,17 @@ def pair_weights(legs: DataFrame, trip: list[str] | None = None) -> DataFrame:
             .where(F.col("weight") > 0))
 
 
+def pair_weights(legs: DataFrame, trip: list[str] | None = None) -> DataFrame:
+    """(trip..., passenger_id_1, passenger_id_2, weight): row pairs per passenger pair per trip.
+
+    ``passenger_id_1 <= passenger_id_2``; a passenger listed ``m`` times
+    pairs with itself ``m(m-1)/2`` times.  Only pairs with weight > 0 are
+    kept.
+    """
+    trip = trip or ["teleport_id"]
+    return weights_from_multiplicities(trip_multiplicities(legs, trip), trip)
+
+
 def raw_companion_pairs(legs: DataFrame) -> DataFrame:
     """Every unordered pair of distinct rows on a trip: (teleport_id, passenger_id_1, passenger_id_2).
 

@@ -6,7 +6,8 @@ from tripflow.sources.tables import (
 )
 from tripflow.sources.csv import (
     read_csv_by_header, parse_teleport_fields, parse_passenger_fields,
-    read_teleports_csv, read_passengers_csv,
+    read_teleports_csv, read_passengers_csv, landed_lines, read_landed_feed,
+    TELEPORT_FIELDS, PASSENGER_FIELDS,
 )
 from tripflow.sources.reports import write_report, read_report_lines
 from tripflow.sources.versioned import write_version, read_current, current_version
@@ -15,6 +16,7 @@ __all__ = [
     "TELEPORT_COLUMNS", "PASSENGER_COLUMNS", "read_table", "teleports", "passengers",
     "teleport_lines", "passenger_lines", "passenger_id_map", "country_pseudonyms",
     "read_csv_by_header", "parse_teleport_fields", "parse_passenger_fields",
-    "read_teleports_csv", "read_passengers_csv", "write_report", "read_report_lines",
+    "read_teleports_csv", "read_passengers_csv", "landed_lines", "read_landed_feed",
+    "TELEPORT_FIELDS", "PASSENGER_FIELDS", "write_report", "read_report_lines",
     "write_version", "read_current", "current_version",
 ]

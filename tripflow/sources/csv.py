@@ -63,3 +63,48 @@ def read_passengers_csv(spark: SparkSession, path: str, clean: bool = True) -> D
     """Passenger CSV as typed name rows; ``clean`` drops negative ids."""
     rows = parse_passenger_fields(read_csv_by_header(spark, path, PASSENGER_FIELDS))
     return rows.where(F.col("passenger_id") >= 0) if clean else rows
+
+
+# Quoting of landed feed lines: RFC 4180 doubled quotes, blanks kept as data.
+CSV_FIELD_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false",
+                     "ignoreTrailingWhiteSpace": "false"}
+# Widest header a landed feed file may have; extra columns are ignored.
+MAX_FEED_COLUMNS = 32
+
+
+def landed_lines(files: DataFrame, fields: list[str]) -> DataFrame:
+    """Lines of landed CSV files, bound by each file's own header.
+
+    ``files`` has one row per file: ``source_file`` and ``value`` (the
+    whole text).  Every file is bound by the names in its first line, so
+    files with different column orders can land side by side, and absent
+    columns read as null.  Output: source_file, line_no (the header is
+    line 1) and ``fields`` as strings.  Fields are CSV-quoted as usual; a
+    quoted field may not span lines.
+    """
+    schema = ", ".join(f"_c{i} STRING" for i in range(MAX_FEED_COLUMNS))
+    as_array = lambda s: F.array(*[s[f"_c{i}"] for i in range(MAX_FEED_COLUMNS)])
+    lines = F.split(F.col("value"), "\r?\n")
+    lines = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)) \
+        .otherwise(lines)
+    with_header = files.select(
+        "source_file", lines.alias("lines"),
+        as_array(F.from_csv(F.element_at(lines, 1), schema)).alias("header"))
+    body = with_header.select(
+        "source_file", "header",
+        F.posexplode(F.slice(F.col("lines"), 2, F.greatest(F.size("lines") - 1, F.lit(0))))
+        .alias("pos", "line"))
+    values = as_array(F.from_csv(F.col("line"), schema, CSV_FIELD_OPTIONS))
+    cols = []
+    for f in fields:
+        at = F.array_position(F.col("header"), F.lit(f))
+        cols.append(F.when(at > 0, F.element_at(F.col("_v"), at.cast("int"))).alias(f))
+    return (body.select("source_file", (F.col("pos") + 2).cast("bigint").alias("line_no"),
+                        values.alias("_v"), "header")
+            .select("source_file", "line_no", *cols))
+
+
+def read_landed_feed(spark: SparkSession, landing_dir: str, fields: list[str]) -> DataFrame:
+    """Batch read of a landing folder laid out as ``<landing_dir>/source_file=<name>/<part>``."""
+    files = spark.read.schema("value STRING, source_file STRING").text(landing_dir, wholetext=True)
+    return landed_lines(files, fields)
