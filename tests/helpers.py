@@ -30,4 +30,5 @@ def rows_of(df: DataFrame) -> list[tuple]:
 
 
 def sorted_rows(df: DataFrame) -> list[tuple]:
-    return sorted(rows_of(df), key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows_of(df), key=lambda r: tuple((x is not None, x if x is not None else 0)
+                                                   for x in r))
