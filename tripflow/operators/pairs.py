@@ -157,10 +157,24 @@ def pair_weights(legs: DataFrame, trip: list[str] | None = None) -> DataFrame:
 
     ``passenger_id_1 <= passenger_id_2``; a passenger listed ``m`` times
     pairs with itself ``m(m-1)/2`` times.  Only pairs with weight > 0 are
-    kept.
+    kept.  Each trip's distinct passengers are gathered inside the trip
+    partitioning (no further exchange), sorted, and every pair is taken
+    once as (element i, element j > i) plus the self-pairs; there is no
+    self-join, so the legs are scanned and shuffled once.
     """
     trip = trip or ["teleport_id"]
-    return weights_from_multiplicities(trip_multiplicities(legs, trip), trip)
+    members = (trip_multiplicities(legs, trip).groupBy(*trip)
+               .agg(F.array_sort(F.collect_list(F.struct("passenger_id", "m"))).alias("ps")))
+    firsts = members.select(*trip, "ps", F.posexplode("ps").alias("i", "a"))
+    seconds = firsts.select(*trip, "a", F.explode(
+        F.slice(F.col("ps"), F.col("i") + 1, F.size("ps"))).alias("b"))
+    same = F.col("a.passenger_id") == F.col("b.passenger_id")
+    weight = F.when(same, F.col("a.m") * (F.col("a.m") - 1) / 2) \
+        .otherwise(F.col("a.m") * F.col("b.m"))
+    return (seconds.select(*trip, F.col("a.passenger_id").alias("passenger_id_1"),
+                           F.col("b.passenger_id").alias("passenger_id_2"),
+                           weight.cast("bigint").alias("weight"))
+            .where(F.col("weight") > 0))
 
 
 def raw_companion_pairs(legs: DataFrame) -> DataFrame:
