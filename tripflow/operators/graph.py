@@ -8,6 +8,7 @@ stop on a convergence test that is one small aggregate.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,33 +146,62 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     node (default: the edge ends); nodes without outgoing weight are
     dangling.  Power iteration stops when the L1 change falls below
     ``tol``.
+
+    The transition table (u, v, share) is hash-partitioned by u once and
+    cached, which keeps its partitioning known to the planner.  Each round
+    re-partitions only the ranks (one row per node) the same way, so the
+    join never moves the edges; the per-target sums are combined map-side
+    before their shuffle.  Every round's ranks are checkpointed reliably,
+    which keeps the plan from growing with the number of rounds.  Adaptive
+    execution is paused for the rounds (and restored after), because it
+    would re-plan the cached table's partitioning away and shuffle the
+    edges again every round.
     """
+    spark = edges.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _pagerank_rounds(spark, edges, src, dst, weight, nodes, damping, tol, max_rounds)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def _pagerank_rounds(spark, edges, src, dst, weight, nodes, damping, tol, max_rounds):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"),
                      F.col(weight).cast("double").alias("w")).where(F.col("w") > 0)
     if nodes is None:
         nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node")))
-    nodes = _cut(nodes.select("node").distinct())
     out = e.groupBy("u").agg(F.sum("w").alias("out"))
     share = _cut(e.join(out, "u").select("u", "v", (F.col("w") / F.col("out")).alias("p")))
+    share = share.repartition(parts, "u").persist(StorageLevel.MEMORY_AND_DISK)
     has_out = out.select(F.col("u").alias("node"), F.lit(True).alias("_has_out"))
-    n = nodes.count()
+    ranks = _cut(nodes.select("node").distinct()
+                 .join(has_out, "node", "left")
+                 .select("node", F.coalesce(F.col("_has_out"), F.lit(False)).alias("has_out"))
+                 .repartition(parts, "node"))
+    counts = ranks.agg(F.count(F.lit(1)).alias("n"),
+                       F.count(F.when(~F.col("has_out"), 1)).alias("dangling")).first()
+    n, dangling_nodes = counts["n"], counts["dangling"]
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = _cut(nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce(F.col("_has_out"), F.lit(False)).alias("has_out"),
-        F.lit(1.0 / n).alias("rank")))
+        return ranks.select("node", F.lit(0.0).alias("rank"))
+    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        flow = (share.join(ranks.select(F.col("node").alias("u"), "rank"), "u")
-                .groupBy("v").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        new = (ranks.join(flow.withColumnRenamed("v", "node"), "node", "left")
-               .select("node", "has_out", F.col("rank").alias("old"),
-                       (F.lit((1 - damping) / n)
-                        + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0))
-                                            + dangling / F.lit(n))).alias("rank")))
-        new = _cut(new)
+        by_source = ranks.select(F.col("node").alias("u"), "rank").repartition(parts, "u")
+        inflow = (share.join(by_source, "u")
+                  .groupBy("v").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+                  .withColumnRenamed("v", "node"))
+        spread = F.lit(0.0)
+        if dangling_nodes:
+            spread = ranks.where(~F.col("has_out")).agg(F.sum("rank")).scalar() / F.lit(n)
+        new = _cut(ranks.join(inflow, "node", "left")
+                   .select("node", "has_out", F.col("rank").alias("old"),
+                           (F.lit((1 - damping) / n)
+                            + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + spread))
+                           .alias("rank")))
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new.drop("old")
         if delta < tol:
             break
-    return ranks.select("node", "rank")
+    share.unpersist()
+    return _cut(ranks.select("node", "rank"))
