@@ -244,3 +244,32 @@ def passenger_profiles(legs: DataFrame, passengers: DataFrame, home: str = HOME)
     return (stats.join(runs, "passenger_id").join(names, "passenger_id", "left")
             .select("passenger_id", "legs", "teleports", "first_date", "last_date", "countries",
                     "longest_run", "first_name", "last_name"))
+
+
+TRIP_GAP_DAYS_SQL = f"""
+WITH {CLEAN_CTE},
+days AS (SELECT DISTINCT passenger_id, teleport_date FROM clean),
+gaps AS (SELECT passenger_id,
+                teleport_date - lag(teleport_date) OVER (PARTITION BY passenger_id
+                                                         ORDER BY teleport_date) AS gap
+         FROM days)
+SELECT CAST(gap AS BIGINT) AS gap_days, count(*) AS gaps, count(DISTINCT passenger_id) AS passengers
+FROM gaps WHERE gap IS NOT NULL GROUP BY gap
+"""
+
+
+def trip_gap_days(legs: DataFrame) -> DataFrame:
+    """Histogram of days between a traveller's consecutive travel days: gap_days, gaps, passengers.
+
+    Legs are first reduced to distinct (passenger, day) pairs, so the
+    window over one passenger holds at most one row per calendar day,
+    however many legs a pooled account logs.
+    """
+    days = legs.select("passenger_id", "teleport_date").distinct()
+    w = Window.partitionBy("passenger_id").orderBy("teleport_date")
+    gaps = days.select("passenger_id",
+                       F.datediff("teleport_date", F.lag("teleport_date").over(w)).alias("gap"))
+    return (gaps.where(F.col("gap").isNotNull())
+            .groupBy(F.col("gap").cast("bigint").alias("gap_days"))
+            .agg(F.count(F.lit(1)).alias("gaps"),
+                 F.count_distinct("passenger_id").alias("passengers")))

@@ -305,3 +305,11 @@ def companion_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   F.col("teleports").alias("weight"))))
     ranks = graph.pagerank(both, "src", "dst", "weight")
     return ranks.select(F.col("node").alias("passenger_id"), "rank")
+
+
+def trip_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.trip_gap_days(_legs(spark, tables_dir))
+
+
+def feed_file_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_file_lateness(tables.teleport_lines(spark, tables_dir))
