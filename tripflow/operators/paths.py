@@ -231,14 +231,18 @@ def next_destination_model(legs: DataFrame) -> DataFrame:
 
 def passenger_profiles(legs: DataFrame, passengers: DataFrame, home: str = HOME) -> DataFrame:
     """One row per traveller: legs, trips, first and last date, countries, longest run and a name."""
-    stops = legs.select("passenger_id", "teleport_id", "teleport_date",
-                        F.explode(F.array("origin", "destination")).alias("c"))
-    stats = stops.groupBy("passenger_id").agg(
-        (F.count(F.lit(1)) / 2).cast("bigint").alias("legs"),
+    # One distinct count per aggregation: a single aggregate with two distinct
+    # counts would expand every leg three ways before its shuffle.
+    stats = legs.groupBy("passenger_id").agg(
+        F.count(F.lit(1)).alias("legs"),
         F.count_distinct("teleport_id").alias("teleports"),
         F.min("teleport_date").alias("first_date"),
-        F.max("teleport_date").alias("last_date"),
-        F.count_distinct("c").alias("countries"))
+        F.max("teleport_date").alias("last_date"))
+    countries = (legs.select("passenger_id", F.explode(F.array("origin", "destination")).alias("c"))
+                 .where(F.col("c").isNotNull()).distinct()
+                 .groupBy("passenger_id").agg(F.count(F.lit(1)).alias("countries")))
+    stats = stats.join(countries, "passenger_id", "left").withColumn(
+        "countries", F.coalesce(F.col("countries"), F.lit(0)).cast("bigint"))
     runs = longest_runs(legs, home)
     names = names_first_match(passengers)
     return (stats.join(runs, "passenger_id").join(names, "passenger_id", "left")
