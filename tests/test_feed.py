@@ -99,3 +99,16 @@ def test_passenger_upsert(spark):
         "source_file STRING, line_no BIGINT, passengerId STRING, firstName STRING, lastName STRING")
     got = sorted_rows(feed.upsert_passengers(base, feed.ingest_passenger_feed(lines)))
     assert got == [(1, "N", "newer"), (2, "x", "y")]
+
+
+def test_monthly_report_with_feed_resumes_without_double_counting(spark, lines, scratch):
+    base = legs(spark, [(1, 5, "a", "b", "2002-10-01"), (2, 9, "a", "b", "2002-11-01")])
+    once = f"{scratch}/once"
+    feed.update_monthly_state(base, lines, once)
+    expected = sorted_rows(feed.monthly_report_from_state(spark, once))
+    resumed = f"{scratch}/resumed"
+    feed.update_monthly_state(base, lines.where(F.col("source_file").contains("03-01")), resumed)
+    feed.update_monthly_state(base, lines, resumed)
+    feed.update_monthly_state(base, lines, resumed)
+    assert sorted_rows(feed.monthly_report_from_state(spark, resumed)) == expected
+    assert expected == [(10, 2), (11, 1)]
