@@ -16,7 +16,7 @@ CLEAN_PASSENGERS_SQL = "SELECT * FROM passengers WHERE passenger_id >= 0"
 
 DEDUPE_TELEPORTS_SQL = "SELECT DISTINCT * FROM teleports"
 
-# Clean legs as a reusable common table expression for other reference queries.
+# Clean legs as a common table expression shared by the SQL statements below and elsewhere.
 CLEAN_CTE = f"clean AS ({CLEAN_TELEPORTS_SQL.strip()})"
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the final results of the stream jobs (DuckDB dialect).
+"""SQL stating the final results of the stream jobs (DuckDB dialect).
 
 A stream job's result, once every row has been read, must equal these
 batch queries over the whole trip table.
