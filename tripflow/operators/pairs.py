@@ -217,14 +217,21 @@ def companions_of_passenger(legs: DataFrame, passenger_id: int,
                             min_count: int = 4) -> DataFrame:
     """Frequent-companion rows in which ``passenger_id`` is on either side.
 
-    Only trips the passenger took can produce such pairs, so the legs are
-    first restricted to those trips with a semi-join.
+    Only the passenger's own trips matter, and on each of them only pairs
+    with the passenger: its multiplicity ``m_x`` is joined to every
+    passenger of the trip, giving ``m_x * m_q`` row pairs with each
+    co-traveller ``q`` and ``m_x(m_x-1)/2`` with itself.  The work is
+    linear in the size of those trips, not quadratic.
     """
-    trips = legs.where(F.col("passenger_id") == passenger_id).select("teleport_id")
-    mine = legs.join(trips, "teleport_id", "left_semi")
-    pid = F.lit(passenger_id)
-    return (pair_weights(mine)
-            .where((F.col("passenger_id_1") == pid) | (F.col("passenger_id_2") == pid))
+    pid = F.lit(passenger_id).cast("bigint")
+    mult = trip_multiplicities(legs, ["teleport_id"])
+    mine = mult.where(F.col("passenger_id") == pid).select("teleport_id", F.col("m").alias("mx"))
+    with_me = mult.join(mine, "teleport_id")
+    q, m, mx = F.col("passenger_id"), F.col("m"), F.col("mx")
+    weight = F.when(q == pid, mx * (mx - 1) / 2).otherwise(mx * m).cast("bigint")
+    return (with_me.select(F.least(q, pid).alias("passenger_id_1"),
+                           F.greatest(q, pid).alias("passenger_id_2"), weight.alias("weight"))
+            .where(F.col("weight") > 0)
             .groupBy("passenger_id_1", "passenger_id_2")
             .agg(F.sum("weight").cast("bigint").alias("teleports"))
             .where(F.col("teleports") >= min_count))
