@@ -30,3 +30,19 @@ def test_estimates_within_bounds(spark, small_dir):
     distinct = (pairs.companion_edges(legs).where("passenger_id_1 < passenger_id_2").count())
     est_pairs = rows_of(sketches.approx_distinct_pairs(legs))[0][0]
     assert abs(est_pairs - distinct) <= 0.05 * distinct
+
+
+def test_heavy_hitters_across_many_partitions(spark):
+    import random
+    rnd = random.Random(9)
+    # A long tail of light passengers plus a few heavy ones spread unevenly over partitions.
+    rows = [(rnd.randint(1000, 50000),) for _ in range(20000)]
+    rows += [(1,)] * 60 + [(2,)] * 19 + [(3,)] * 25
+    rnd.shuffle(rows)
+    legs = spark.createDataFrame(rows, "passenger_id BIGINT").repartition(16)
+    total = len(rows)
+    counts = {}
+    for (p,) in rows:
+        counts[p] = counts.get(p, 0) + 1
+    expected = {p: float(c) for p, c in counts.items() if c >= 0.001 * total}
+    assert dict(rows_of(sketches.approx_frequent_passengers(legs))) == expected

@@ -40,15 +40,37 @@ def approx_trip_size_quantiles(legs: DataFrame, quantiles: list[float] | None =
         F.col("trip_size").cast("bigint").alias("trip_size"))
 
 
+def _local_heavy_hitters(share: float):
+    # Per input partition: passengers holding at least ``share`` of that partition's rows.
+    def find(batches):
+        import pandas as pd
+        counts, total = [], 0
+        for batch in batches:
+            total += len(batch)
+            counts.append(batch["passenger_id"].value_counts())
+        if not counts:
+            return
+        summed = pd.concat(counts).groupby(level=0).sum()
+        heavy = summed[summed >= share * total]
+        yield pd.DataFrame({"passenger_id": heavy.index.astype("int64")})
+    return find
+
+
 def approx_frequent_passengers(legs: DataFrame, share: float = 0.001) -> DataFrame:
     """Travellers holding at least ``share`` of all legs, with their leg counts.
 
-    Counts are exact: per-passenger counts combine map-side, so the
-    shuffle carries one partial count per passenger per task, and the
-    total is a scalar subquery over the same scan.  Exact counts meet any
-    error bound asked of an estimate.
+    A passenger with ``share`` of all legs holds at least ``share`` of the
+    legs of some input partition (otherwise its count would fall short in
+    every partition and in total).  So each partition proposes only its
+    local heavy hitters, at most ``1/share`` of them, counted with pandas
+    inside the task; only those candidates are then counted exactly, and
+    the per-passenger shuffle never carries the long tail.  The counts
+    returned are exact, which meets any error bound asked of an estimate.
     """
-    counts = legs.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("legs"))
+    ids = legs.select("passenger_id")
+    candidates = ids.mapInPandas(_local_heavy_hitters(share), "passenger_id LONG").distinct()
+    counts = (legs.join(candidates, "passenger_id", "left_semi")
+              .groupBy("passenger_id").agg(F.count(F.lit(1)).alias("legs")))
     total = legs.agg(F.count(F.lit(1)).alias("n")).scalar()
     return (counts.where(F.col("legs") >= F.lit(share) * total)
             .select("passenger_id", F.col("legs").cast("double").alias("legs")))
