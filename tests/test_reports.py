@@ -65,3 +65,14 @@ def test_csv_ingest_binds_by_header(spark, scratch):
     with open(people, "w") as f:
         f.write('lastName,passengerId,firstName\n"Doe, Jr",1,John\n"",-1,x\n')
     assert rows_of(read_passengers_csv(spark, people)) == [(1, "John", "Doe, Jr")]
+
+
+def test_report_jobs_write_reports(spark, small_dir):
+    from tripflow.session import checkpoint_root
+    got = reports.monthly_teleports_report(spark, small_dir)
+    assert got.columns == ["month", "teleports"]
+    root = f"{checkpoint_root(spark)}/tripflow"
+    folders = [f for f in os.listdir(root.removeprefix("file:")) if f.startswith("monthly-")]
+    newest = max(folders, key=lambda f: os.path.getmtime(f"{root.removeprefix('file:')}/{f}"))
+    lines = _lines(spark, f"{root}/{newest}/report")
+    assert lines[0] == "Month,Number of Teleports" and len(lines) == got.count() + 1

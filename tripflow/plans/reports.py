@@ -156,3 +156,64 @@ SELECT 1 + row_number() OVER (ORDER BY teleports DESC, passenger_id_1, passenger
          || strftime(first_date, '%Y-%m-%d') || ',' || strftime(last_date, '%Y-%m-%d')
 FROM ranged
 """
+
+
+def _reported(spark: SparkSession, name: str, result: DataFrame, headers: list[str],
+              order: list[str]) -> DataFrame:
+    """Save ``result`` once, write its headed report from the saved rows, return the saved rows.
+
+    The report and the returned table come from one computation; both land
+    in a fresh folder (``result`` and ``report``) under the checkpoint folder.
+    """
+    root = work_dir(spark, name)
+    result.write.parquet(f"{root}/result")
+    saved = spark.read.parquet(f"{root}/result")
+    write_report(saved, f"{root}/report", headers, order)
+    return saved
+
+
+def _clean_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.clean_teleports(tables.teleports(spark, tables_dir))
+
+
+def monthly_teleports_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct trips per month of the year, with the monthly report written alongside."""
+    return _reported(spark, "monthly", calendar.monthly_teleports(_clean_legs(spark, tables_dir)),
+                     MONTHLY_HEADER, ["month"])
+
+
+def top_passengers_inner_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    df = frequency.top_passengers_inner(_clean_legs(spark, tables_dir),
+                                        tables.passengers(spark, tables_dir))
+    return _reported(spark, "frequent", df, FREQUENT_HEADER,
+                     ["-teleports", "passenger_id", "first_name", "last_name"])
+
+
+def top_passengers_unknown_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    df = frequency.top_passengers_unknown(_clean_legs(spark, tables_dir),
+                                          tables.passengers(spark, tables_dir))
+    return _reported(spark, "frequent-unknown", df, FREQUENT_HEADER, ["-teleports", "passenger_id"])
+
+
+def top_passengers_distinct_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    df = frequency.top_passengers_distinct(_clean_legs(spark, tables_dir),
+                                           tables.passengers(spark, tables_dir))
+    return _reported(spark, "frequent-distinct", df, FREQUENT_DISTINCT_HEADER,
+                     ["-teleports", "passenger_id"])
+
+
+def longest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    df = paths.longest_runs(_clean_legs(spark, tables_dir))
+    return _reported(spark, "runs", df, RUNS_HEADER, ["-longest_run", "passenger_id"])
+
+
+def frequent_companions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    df = pairs.frequent_companions(_clean_legs(spark, tables_dir))
+    return _reported(spark, "pairs", df, PAIRS_HEADER, PAIR_ORDER)
+
+
+def companions_between_dates_report(spark: SparkSession, tables_dir: str, min_count: int = 3,
+                                    start: dt.date = dt.date(1997, 1, 1),
+                                    end: dt.date = dt.date(1997, 12, 31)) -> DataFrame:
+    df = pairs.companions_between_dates(_clean_legs(spark, tables_dir), min_count, start, end)
+    return _reported(spark, "pairs-in-range", df, PAIRS_RANGE_HEADER, PAIR_ORDER)
