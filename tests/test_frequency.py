@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from tests.helpers import legs, names, rows_of, sorted_rows
 from tripflow.operators import frequency
 
+# Passenger names in these tests are made up for the test.
 TRIPS = [(1, 1001), (1, 1002), (1, 1003), (2, 1003), (3, 1001), (3, 1002), (4, 1003), (5, 1004),
          (6, 1005)]
 

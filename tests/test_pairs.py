@@ -89,6 +89,7 @@ def test_companions_of_one_passenger(spark):
     assert got == [(1, 9, 4), (2, 9, 4), (3, 9, 4), (5, 9, 4)]
 
 
+# Passenger names in this test are made up for the test.
 def test_names_attached(spark):
     t = _trips(spark, {i: [1, 2] for i in range(4)})
     people = names(spark, [(1, "", None), (1, "b", "c")])
