@@ -55,6 +55,7 @@ def test_report_suite_writes_six_reports(spark, scratch):
 
 
 def test_csv_ingest_binds_by_header(spark, scratch):
+    # The CSV rows and names below are made up for the test.
     path = f"{scratch}/trips.csv"
     with open(path, "w") as f:
         f.write("teleportId,passengerId,date\n1,2,2024-01-01\nx,3,2024-01-02\n4,5,bad\n")
