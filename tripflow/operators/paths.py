@@ -125,37 +125,51 @@ def travel_paths(legs: DataFrame) -> DataFrame:
 
 
 def _chunk_summaries(legs: DataFrame, home: str) -> DataFrame:
-    """One summary per (passenger, day) of its run structure; see the module notes."""
+    """One summary per (passenger, day) of its run structure; see the module notes.
+
+    One ordered window pass marks the surviving stops and keeps C, the
+    running count of surviving non-home stops.  Every leg that holds a
+    home stop records B, the value of C at its last home stop; a home stop
+    closes the stretch since the previous one, whose length is B minus the
+    previous B.  So the first B is the prefix run, C minus the last B the
+    suffix run, and the largest later difference the best inner run.  The
+    day's first and last stops are constant within the day and ride along
+    as grouping keys, which keeps the aggregate numeric and hash-based.
+    """
     chunk = Window.partitionBy("passenger_id", "teleport_date") \
         .orderBy("teleport_id", "origin", "destination")
     before = chunk.rowsBetween(Window.unboundedPreceding, -1)
+    whole = chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     origin, dest = F.col("origin"), F.col("destination")
-    ho = is_home(origin, home).cast("int")
-    hd = is_home(dest, home).cast("int")
     prev = F.lag(F.struct(dest.alias("d")), 1).over(chunk)
-    kept_o = prev.isNull() | ~origin.eqNullSafe(prev["d"])
-    kept_d = ~dest.eqNullSafe(origin)
-    contrib = ((kept_o & (ho == 0)).cast("int") + (kept_d & (hd == 0)).cast("int"))
-    homes_before = F.coalesce(F.sum(ho + hd).over(before), F.lit(0))
-    per_leg = legs.select(
-        "passenger_id", "teleport_date",
-        (homes_before + ho).alias("island"), contrib.alias("contrib"),
+    flagged = legs.select(
+        "passenger_id", "teleport_date", "teleport_id", "origin", "destination",
+        is_home(origin, home).cast("int").alias("ho"), is_home(dest, home).cast("int").alias("hd"),
+        (prev.isNull() | ~origin.eqNullSafe(prev["d"])).alias("kept_o"),
+        F.first(origin).over(whole).alias("first"), F.last(dest).over(whole).alias("last"))
+    ho, hd = F.col("ho"), F.col("hd")
+    counted = flagged.select(
+        "passenger_id", "teleport_date", "teleport_id", "origin", "destination", "first", "last",
         (ho + hd).alias("homes"),
-        F.struct("teleport_id", "origin", "destination").alias("leg"))
-    islands = (per_leg.groupBy("passenger_id", "teleport_date", "island")
-               .agg(F.sum("contrib").cast("bigint").alias("size"),
-                    F.sum("homes").alias("homes"),
-                    F.min("leg").alias("first_leg"), F.max("leg").alias("last_leg")))
-    day = Window.partitionBy("passenger_id", "teleport_date")
-    islands = islands.withColumn("h", F.sum("homes").over(day))
-    island, size, h = F.col("island"), F.col("size"), F.col("h")
-    return (islands.groupBy("passenger_id", "teleport_date").agg(
-        F.max("h").cast("bigint").alias("h"),
-        F.coalesce(F.sum(F.when(island == 0, size)), F.lit(0)).cast("bigint").alias("pre"),
-        F.coalesce(F.sum(F.when(island == h, size)), F.lit(0)).cast("bigint").alias("suf"),
-        F.coalesce(F.max(F.when((island > 0) & (island < h), size)), F.lit(0))
-        .cast("bigint").alias("inner"),
-        F.min("first_leg").alias("first_leg"), F.max("last_leg").alias("last_leg")))
+        (F.col("kept_o") & (ho == 0)).cast("bigint").alias("c_o"),
+        (~dest.eqNullSafe(origin) & (hd == 0)).cast("bigint").alias("c_d"))
+    c_before = F.coalesce(F.sum(F.col("c_o") + F.col("c_d")).over(before), F.lit(0).cast("bigint"))
+    marked = counted.select(
+        "passenger_id", "teleport_date", "teleport_id", "origin", "destination", "first", "last",
+        "homes", (F.col("c_o") + F.col("c_d")).alias("contrib"),
+        F.when(F.col("homes") > 0, c_before + F.col("c_o")).alias("b"))
+    stretch = marked.withColumn("p", F.last("b", ignorenulls=True).over(before))
+    b, p = F.col("b"), F.col("p")
+    days = stretch.groupBy("passenger_id", "teleport_date", "first", "last").agg(
+        F.sum("homes").cast("bigint").alias("h"),
+        F.sum("contrib").cast("bigint").alias("total"),
+        F.min("b").alias("b_first"), F.max("b").alias("b_last"),
+        F.coalesce(F.max(b - p), F.lit(0)).cast("bigint").alias("inner"))
+    no_home = F.col("h") == 0
+    return days.select(
+        "passenger_id", "teleport_date", "h", "inner", "first", "last",
+        F.when(no_home, F.col("total")).otherwise(F.col("b_first")).alias("pre"),
+        F.when(no_home, F.col("total")).otherwise(F.col("total") - F.col("b_last")).alias("suf"))
 
 
 # Fold of day summaries in date order; state is (allnh, pre, suf, inner, last, started).
@@ -193,9 +207,7 @@ def longest_runs(legs: DataFrame, home: str = HOME) -> DataFrame:
     days = _chunk_summaries(legs, home)
     day = F.struct(
         F.col("teleport_date").alias("d"), F.col("h"), F.col("pre"), F.col("suf"), F.col("inner"),
-        F.col("first_leg.origin").alias("first"),
-        is_home(F.col("first_leg.origin"), home).alias("first_home"),
-        F.col("last_leg.destination").alias("last"))
+        F.col("first"), is_home(F.col("first"), home).alias("first_home"), F.col("last"))
     per_passenger = days.groupBy("passenger_id").agg(
         F.array_sort(F.collect_list(day)).alias("days"))
     return per_passenger.select("passenger_id", F.expr(_FOLD).cast("bigint").alias("longest_run"))
