@@ -88,12 +88,6 @@ def delay_days(recorded_at: Column | str, teleport_date: Column | str) -> Column
     return utc_day_number(recorded_at) - F.unix_date(_col(teleport_date)).cast("bigint")
 
 
-def utc_hour_start(ts: Column | str) -> Column:
-    """Start of the UTC hour holding a timestamp."""
-    secs = F.unix_seconds(_col(ts))
-    return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
-
-
 def utc_midnight(d: Column | str) -> Column:
     """00:00 UTC of a date, as a timestamp."""
     return F.timestamp_seconds(F.unix_date(_col(d)).cast("bigint") * F.lit(86400))
