@@ -140,18 +140,6 @@ def trip_multiplicities(legs: DataFrame, trip: list[str]) -> DataFrame:
             .groupBy(*trip, "passenger_id").agg(F.count(F.lit(1)).alias("m")))
 
 
-def weights_from_multiplicities(mult: DataFrame, trip: list[str]) -> DataFrame:
-    """Pair weights from (trip..., passenger_id, m) rows; see ``pair_weights``."""
-    a = mult.select(*trip, F.col("passenger_id").alias("passenger_id_1"), F.col("m").alias("m1"))
-    b = mult.select(*trip, F.col("passenger_id").alias("passenger_id_2"), F.col("m").alias("m2"))
-    joined = a.join(b, on=trip).where(F.col("passenger_id_1") <= F.col("passenger_id_2"))
-    weight = F.when(F.col("passenger_id_1") == F.col("passenger_id_2"),
-                    F.col("m1") * (F.col("m1") - 1) / 2).otherwise(F.col("m1") * F.col("m2"))
-    return (joined.select(*trip, "passenger_id_1", "passenger_id_2",
-                          weight.cast("bigint").alias("weight"))
-            .where(F.col("weight") > 0))
-
-
 def pair_weights(legs: DataFrame, trip: list[str] | None = None) -> DataFrame:
     """(trip..., passenger_id_1, passenger_id_2, weight): row pairs per passenger pair per trip.
 
