@@ -5,9 +5,10 @@ materialising them, each trip is first reduced to its distinct
 passengers with their multiplicity ``m`` (a passenger listed twice has
 ``m = 2``).  A pair of different passengers p < q on the trip then stands
 for ``m_p * m_q`` row pairs and a self-pair for ``m_p(m_p-1)/2``.  The legs
-are shuffled once by trip key; the multiplicity count and the self-join
-on the trip run inside those partitions without another exchange, and
-the per-pair sums combine map-side before the last shuffle on the pair.
+are shuffled once by trip key; the multiplicity count and each trip's
+sorted passenger list are built inside those partitions without another
+exchange, pairs are expanded from the list, and the per-pair sums combine
+map-side before the last shuffle on the pair.
 """
 
 from __future__ import annotations
