@@ -66,12 +66,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     e = (edges.select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b"))
          .where(F.col("a") != F.col("b")).distinct())
     e = _cut(e)
+    size = e.count()
     for _ in range(max_rounds):
         nxt = _cut(_small_star(_large_star(e)))
-        if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
+        # Both are sets of edges: equal sizes and nothing new means nothing changed.
+        nxt_size = nxt.count()
+        if nxt_size == size and nxt.subtract(e).isEmpty():
             e = nxt
             break
-        e = nxt
+        e, size = nxt, nxt_size
     else:
         raise RuntimeError("connected components did not converge")
     labels = (e.select(F.col("b").alias("node"), F.col("a").alias("component"))
