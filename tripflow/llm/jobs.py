@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import bpe
+from tripflow.llm import bpe, secret_scan
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -34,3 +34,21 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each spelled kind, and where all of them are.
+
+    ``spans`` lists ``kind:start:end`` of every find; ``base_sha256`` digests the
+    same list without keys and tokens confirmed by their structure.
+    """
+    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
+    kind = {name: f"filter(spans, s -> s.kind = '{name}')" for name in secret_scan.KINDS}
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    base = listed.format("filter(spans, s -> s.kind in ('assign', 'access', 'hex'))")
+    return found.select(
+        "doc_id",
+        *[F.expr(f"CAST(size({kind[name]}) AS BIGINT)").alias(f"n_{name}")
+          for name in ("assign", "access", "hex")],
+        F.sha2(F.expr(base), 256).alias("base_sha256"),
+        F.expr(listed.format("spans")).alias("spans"))

@@ -7,7 +7,8 @@ single text and never the table.  Within a block one running sum gives the
 hash of any span, so hashing all words, word windows or character n-grams
 takes a few numpy operations and no Python loop.
 
-Words are runs of bytes outside space and 0x09-0x0D, with A-Z lower-cased.
+Words are runs of bytes outside space and 0x09-0x0D.  A-Z are lower-cased, and
+0x09-0x0D become spaces.
 Null texts count as empty.  The span hash is 64 bits wide, equal on every
 machine, and not meant to resist texts built to collide.
 """
@@ -34,9 +35,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_LOWER[9:14] = 32
 _CODE = mix(np.arange(1, 257, dtype=np.uint64))
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 class _Powers:
@@ -64,7 +64,6 @@ class TextBlock:
     """
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, rows: slice):
-        self.raw = data
         self.data = _LOWER[data]
         self.starts = starts
         self.rows = rows
@@ -77,7 +76,7 @@ class TextBlock:
         """Start and end of each word, and each document's first word (total last)."""
         n = len(self.data)
         inside = np.zeros(n + 2, dtype=bool)
-        np.logical_not(_SPACE[self.data], out=inside[1:-1])
+        np.not_equal(self.data, 32, out=inside[1:-1])
         begins = inside[1:] & ~inside[:-1]
         ends = ~inside[1:] & inside[:-1]
         # Two words of neighbouring documents touch where no space divides them.
