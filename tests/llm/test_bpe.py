@@ -55,11 +55,12 @@ def test_one_very_long_word(tokenizer, library):
 def test_documents_round_trip(spark, tokenizer, library):
     texts = ["Hello  world", None, "", "Hello  world", "x" * 5000 + "\n\tend ", "<|endoftext|>"]
     docs = documents(spark, texts)
-    rows = bpe.decode_documents(bpe.encode_documents(docs, tokenizer), tokenizer).collect()
-    assert {r.doc_id: ids_of(r.ids) for r in rows} == {
+    encoded = bpe.encode_documents(docs, tokenizer, decoded=True)
+    assert {r.doc_id: ids_of(r.ids) for r in encoded.collect()} == {
         i: library.encode_ordinary(t or "") for i, t in enumerate(texts)}
-    assert {r.doc_id: bytes(r.decoded).decode() for r in rows} == {
-        i: t or "" for i, t in enumerate(texts)}
+    for decoded in (encoded, bpe.decode_documents(encoded, tokenizer)):
+        assert {r.doc_id: bytes(r.decoded).decode() for r in decoded.collect()} == {
+            i: t or "" for i, t in enumerate(texts)}
 
 
 def test_empty_table(spark, tokenizer):

@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import heapq
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -134,47 +134,50 @@ class Tokenizer:
         return b"".join(map(self.by_id.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-def _map_column(frame: DataFrame, tokenizer: Tokenizer, source: str, target: str,
-                method: str) -> DataFrame:
-    """Replace the last column through the tokenizer, in output batches of bounded size."""
+def _mapped(frame: DataFrame, tokenizer: Tokenizer, outputs: list[str],
+            convert: Callable[[Tokenizer, pa.Scalar], tuple[bytes, ...]]) -> DataFrame:
+    """Replace the last column by binary ones, in output batches of bounded size."""
     shared = frame.sparkSession.sparkContext.broadcast(tokenizer)
-    schema = frame.select(*[c for c in frame.columns if c != source],
-                          F.lit(b"").alias(target)).schema
+    schema = frame.select(*frame.columns[:-1], *[F.lit(b"").alias(name) for name in outputs]).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = getattr(shared.value, method)
         for batch in batches:
-            kept, values = batch.columns[:-1], batch.column(batch.num_columns - 1)
+            values = batch.column(batch.num_columns - 1)
             begin, made, size = 0, [], 0
             for row, value in enumerate(values, 1):
-                made.append(convert(value.as_py() or type_of_empty[method]))
-                size += len(made[-1])
+                made.append(convert(shared.value, value))
+                size += sum(map(len, made[-1]))
                 if size >= OUTPUT_BYTES or row == len(values):
-                    columns = [c.slice(begin, row - begin) for c in kept]
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array(made, pa.binary())],
-                                                     names=schema.names)
+                    kept = [c.slice(begin, row - begin) for c in batch.columns[:-1]]
+                    yield pa.RecordBatch.from_arrays(
+                        [*kept, *[pa.array(column, pa.binary()) for column in zip(*made)]],
+                        names=schema.names)
                     begin, made, size = row, [], 0
 
-    type_of_empty = {"encode": "", "decode": b""}
-    ordered = frame.select(*[c for c in frame.columns if c != source], source)
-    return ordered.mapInArrow(run, schema)
+    return frame.mapInArrow(run, schema)
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer, id_column: str = "doc_id",
-                     text_column: str = "text") -> DataFrame:
+                     text_column: str = "text", decoded: bool = False) -> DataFrame:
     """One row per document: its id and ``ids``, the packed token ids of its whole text.
 
-    A null text counts as empty and gives no ids.  Repeated rows are encoded
-    each by itself; other columns are left out; an empty table gives an empty one.
+    With ``decoded``, that column holds the bytes that the ids stand for, so
+    that a caller can prove the round trip.  A null text counts as empty and
+    gives no ids.  Repeated rows are encoded each by itself; other columns are
+    left out; an empty table gives an empty one.
     """
+    def convert(codec: Tokenizer, text: pa.Scalar) -> tuple[bytes, ...]:
+        ids = codec.encode(text.as_py() or "")
+        return (ids, codec.decode(ids)) if decoded else (ids,)
+
     picked = docs.select(F.col(id_column), F.col(text_column).cast("string"))
-    return _map_column(picked, tokenizer, text_column, "ids", "encode")
+    return _mapped(picked, tokenizer, ["ids", "decoded"][:1 + decoded], convert)
 
 
-def decode_documents(tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Adds ``decoded``, the bytes that the column ``ids`` stands for, to the other columns.
+def decode_documents(tokens: DataFrame, tokenizer: Tokenizer, id_column: str = "doc_id") -> DataFrame:
+    """One row per document: its id and ``decoded``, the bytes that its packed ``ids`` stand for.
 
     Null ids give no bytes; an id outside the vocabulary is an error.
     """
-    again = tokens.withColumn("packed", F.col("ids"))
-    return _map_column(again, tokenizer, "packed", "decoded", "decode")
+    return _mapped(tokens.select(id_column, "ids"), tokenizer, ["decoded"],
+                   lambda codec, ids: (codec.decode(ids.as_py() or b""),))

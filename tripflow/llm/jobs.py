@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import bpe, secret_scan
+from tripflow.llm import bpe, language_id, line_dedup, quality, secret_scan, toxicity
+from tripflow.llm.scoring import score_documents
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -28,8 +29,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``TOKENIZER_DIR`` names.
     """
     tokenizer = bpe.Tokenizer(bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)))
-    encoded = bpe.encode_documents(_table(spark, tables_dir, "documents"), tokenizer)
-    return bpe.decode_documents(encoded, tokenizer).select(
+    encoded = bpe.encode_documents(_table(spark, tables_dir, "documents"), tokenizer, decoded=True)
+    return encoded.select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -52,3 +53,46 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
           for name in ("assign", "access", "hex")],
         F.sha2(F.expr(base), 256).alias("base_sha256"),
         F.expr(listed.format("spans")).alias("spans"))
+
+
+def line_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop lines found in at least ten documents from all of them; digest what is left.
+
+    Returns per document its lines before, how many went, and the digest of
+    the remaining text.
+    """
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
+    return kept.select("document.doc_id", "n_lines", "n_dropped",
+                       F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Documents set aside for testing a model, chosen by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity by a model that has not seen the held-out quarter's labels."""
+    docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = toxicity.train(docs, labels.where(~_held_out(4, 2)))
+    return score_documents(docs, model).select(
+        "doc_id", _held_out(4, 2).alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality by a model that has not seen the held-out third's labels."""
+    docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = quality.train(docs, labels.where(~_held_out(3, 1)))
+    return score_documents(docs, model).select(
+        "doc_id", _held_out(3, 1).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identify every document's language, learning from all but the held-out quarter."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language_id.train(docs, docs.where(~_held_out(4, 2)))
+    return language_id.identify(docs, model).select(
+        "doc_id", _held_out(4, 2).alias("held_out"), F.col("language").alias("lang_pred"), "score")
