@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import bpe, language_id, line_dedup, quality, secret_scan, toxicity
+from tripflow.llm import (bpe, decontamination, language_id, line_dedup, quality, secret_scan,
+                          toxicity)
 from tripflow.llm.scoring import score_documents
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -96,3 +97,9 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.train(docs, docs.where(~_held_out(4, 2)))
     return language_id.identify(docs, model).select(
         "doc_id", _held_out(4, 2).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, word for word or with other values filled in."""
+    return decontamination.find_leaks(_table(spark, tables_dir, "documents"),
+                                      _table(spark, tables_dir, "benchmark"))

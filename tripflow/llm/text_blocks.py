@@ -59,11 +59,13 @@ class _Powers:
 class TextBlock:
     """Some documents' texts as one byte array.
 
-    ``rows`` is the slice of the batch's rows, ``starts`` holds where each
-    document begins, with the total length last.
+    ``raw`` is the text as it is and ``data`` its form for comparing.  ``rows``
+    is the slice of the batch's rows, ``starts`` holds where each document
+    begins, with the total length last.
     """
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, rows: slice):
+        self.raw = data
         self.data = _LOWER[data]
         self.starts = starts
         self.rows = rows
