@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import (bpe, decontamination, language_id, line_dedup, quality, secret_scan,
-                          toxicity)
+from tripflow.llm import (bpe, decontamination, language_id, language_model, line_dedup, quality,
+                          secret_scan, toxicity)
 from tripflow.llm.scoring import score_documents
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -103,3 +103,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items, word for word or with other values filled in."""
     return decontamination.find_leaks(_table(spark, tables_dir, "documents"),
                                       _table(spark, tables_dir, "benchmark"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document by a model counted in all but the held-out seventh."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language_model.train(docs.where(~_held_out(7, 2)))
+    return language_model.score_documents(docs, model).select(
+        "doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.total).cast("bigint").alias("train_tokens"), "base_score", "score")
