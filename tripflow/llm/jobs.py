@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm import (bpe, decontamination, language_id, language_model, line_dedup, quality,
-                          secret_scan, toxicity)
+                          secret_scan, shingle_join, toxicity)
 from tripflow.llm.scoring import score_documents
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -112,3 +112,8 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score_documents(docs, model).select(
         "doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.total).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose five-word shingles are at least three quarters the same."""
+    return shingle_join.linked_groups(_table(spark, tables_dir, "documents"))

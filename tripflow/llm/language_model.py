@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.sorted_shards import (RUN_SCHEMA, SortedShards, merged_parts, mounted_path,
-                                        sorted_runs, write_part)
+from tripflow.llm.sorted_shards import (RUN_SCHEMA, SortedShards, counted_runs, merged_parts,
+                                        mounted_path, sorted_runs, write_part)
 from tripflow.llm.text_blocks import TextBlock, text_blocks
 from tripflow.session import work_dir
 
@@ -148,9 +148,7 @@ def train(docs: DataFrame, text_column: str = "text", folder: str | None = None)
             found = [np.unique(tokens(block)[0], return_counts=True)
                      for block in text_blocks(batch.column(0))]
             if found:
-                keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-                counts = np.bincount(at, weights=np.concatenate([n for _, n in found]))
-                yield sorted_runs((keys >> _HALF) * np.uint64(parts) >> _HALF, keys, counts)
+                yield counted_runs(found, parts)
 
     def keep_words(folder, part, keys, numbers):
         # Occurrences of earlier words of the part tell where a word's pairs go.

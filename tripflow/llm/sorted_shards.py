@@ -45,35 +45,52 @@ def sorted_runs(part: np.ndarray, keys: np.ndarray, numbers: np.ndarray) -> pa.R
         names=_NAMES)
 
 
-def merged_parts(batches: Iterator[pa.RecordBatch],
-                 width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Keys in order and their summed numbers, for each part of rows sorted by part."""
+def gathered_parts(batches: Iterator[pa.RecordBatch],
+                   width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Keys in order and their numbers, for each part of rows sorted by part."""
     part, keys, numbers = None, [], []
 
-    def merge():
+    def gather():
         together = np.concatenate(keys)
-        order = np.argsort(together, kind="stable")   # merges runs that are sorted already
-        together = together[order]
-        first = np.flatnonzero(np.append(True, together[1:] != together[:-1]))
-        summed = np.add.reduceat(np.concatenate(numbers)[order].astype(np.int64), first, axis=0)
-        return part, together[first], summed
+        order = np.argsort(together, kind="stable")   # quick, as the runs are sorted already
+        return part, together[order], np.concatenate(numbers)[order]
 
     for batch in batches:
         for row_part, row_keys, row_numbers in zip(*[c.to_pylist() for c in batch.columns]):
             if row_part != part and keys:
-                yield merge()
+                yield gather()
                 keys, numbers = [], []
             part = row_part
             keys.append(np.frombuffer(row_keys, np.uint64))
             numbers.append(np.frombuffer(row_numbers, np.uint32).reshape(-1, width))
     if keys:
-        yield merge()
+        yield gather()
+
+
+def merged_parts(batches: Iterator[pa.RecordBatch],
+                 width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """As ``gathered_parts``, with each key once and its numbers summed."""
+    for part, keys, numbers in gathered_parts(batches, width):
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        yield part, keys[first], np.add.reduceat(numbers.astype(np.int64), first, axis=0)
+
+
+def hash_parts(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Part of each hash when their whole range is cut evenly."""
+    return ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+
+
+def counted_runs(found: list[tuple[np.ndarray, np.ndarray]], parts: int) -> pa.RecordBatch:
+    """Runs of hashes with the sum of their counts."""
+    keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+    counts = np.bincount(at, weights=np.concatenate([n for _, n in found]), minlength=len(keys))
+    return sorted_runs(hash_parts(keys, parts), keys, counts)
 
 
 def write_part(folder: str, part: int, **arrays: np.ndarray) -> None:
     """Write a part's arrays whole or not at all, so a repeated task does no harm."""
     for name, values in arrays.items():
-        target = os.path.join(folder, f"{part:08d}.{name}")
+        target = os.path.join(folder, f"{part:012d}.{name}")
         written = f"{target}.{uuid.uuid4().hex}"
         values.tofile(written)
         os.replace(written, target)
@@ -85,8 +102,8 @@ class SortedShards:
     def __init__(self, folder: str, **columns: type):
         self.folder = folder
         self.columns = columns
-        self.parts = sorted(int(name[:8]) for name in os.listdir(folder) if name.endswith(".keys"))
-        sizes = [os.path.getsize(os.path.join(folder, f"{part:08d}.keys")) // 8
+        self.parts = sorted(int(name[:12]) for name in os.listdir(folder) if name.endswith(".keys"))
+        sizes = [os.path.getsize(os.path.join(folder, f"{part:012d}.keys")) // 8
                  for part in self.parts]
         self.starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
         self._maps: dict = {}
@@ -101,7 +118,7 @@ class SortedShards:
     def _map(self, index: int, name: str) -> np.ndarray:
         if (index, name) not in self._maps:
             kind = np.uint64 if name == "keys" else self.columns[name]
-            path = os.path.join(self.folder, f"{self.parts[index]:08d}.{name}")
+            path = os.path.join(self.folder, f"{self.parts[index]:012d}.{name}")
             self._maps[index, name] = np.memmap(path, dtype=kind, mode="r")
         return self._maps[index, name]
 
