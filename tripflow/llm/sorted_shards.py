@@ -33,11 +33,11 @@ def mounted_path(folder: str) -> str:
 def sorted_runs(part: np.ndarray, keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
     """One row per part from ascending ``keys``, whose parts ascend too.
 
-    ``numbers`` has a row for each key.
+    ``numbers`` has a value or a row for each key.
     """
     edges = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, int)
     ends = np.append(edges[1:], len(part))
-    numbers = numbers.astype(np.uint32).reshape(len(keys), -1)
+    numbers = numbers.astype(np.uint32)
     return pa.RecordBatch.from_arrays(
         [pa.array(part[edges].astype(np.int32)),
          pa.array([keys[a:b].tobytes() for a, b in zip(edges, ends)], pa.binary()),
