@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 
+import pytest
+
 from tests.helpers import rows_of
 from tripflow.operators import graph
 
@@ -95,3 +97,11 @@ def test_pagerank_matches_power_iteration(spark):
     got = dict(rows_of(graph.pagerank(edges, nodes=nodes)))
     assert abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[i] - r[i]) for i in range(n)) < 1e-9
+
+
+def test_round_limits_are_errors_not_results(spark):
+    chain = spark.createDataFrame([(i, i + 1, 1.0) for i in range(6)], "src INT, dst INT, weight DOUBLE")
+    with pytest.raises(RuntimeError, match="more than 2 edges"):
+        graph.hop_distances(chain, max_rounds=2)
+    with pytest.raises(RuntimeError, match="after 2 rounds"):
+        graph.pagerank(chain, max_rounds=2)

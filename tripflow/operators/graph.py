@@ -137,6 +137,8 @@ def hop_distances(edges: DataFrame, src: str = "src", dst: str = "dst",
         if frontier.isEmpty():
             break
         reached = _cut(reached.unionByName(frontier))
+    else:
+        raise RuntimeError(f"some nodes lie more than {max_rounds} edges apart")
     return reached.select("from_node", "to_node", F.col("hops").cast("bigint").alias("hops"))
 
 
@@ -206,5 +208,7 @@ def _pagerank_rounds(spark, edges, src, dst, weight, nodes, damping, tol, max_ro
         ranks = new.drop("old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_rounds} rounds")
     share.unpersist()
     return _cut(ranks.select("node", "rank"))
