@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -52,8 +53,11 @@ def test_load_is_idempotent(spark, lines, scratch):
     legs_root, quarantine = f"{scratch}/legs", f"{scratch}/quarantine"
     feed.load_teleport_feed(lines.where(F.col("source_file").contains("03-01")), legs_root,
                             quarantine)
-    # A rerun over every file, including the one already loaded, adds only the new file.
-    feed.load_teleport_feed(lines, legs_root, quarantine)
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{legs_root}/*/*.parquet")}
+    # A rerun over every file adds only the new one and leaves the first untouched.
+    assert feed.load_teleport_feed(lines, legs_root, quarantine) == 1
+    assert before == {f: os.path.getmtime(f) for f in before}
+    assert feed.load_teleport_feed(lines, legs_root, quarantine) == 0
     feed.load_teleport_feed(lines, legs_root, quarantine, skip_loaded=False)
     loaded = sorted_rows(spark.read.parquet(legs_root).select("source_file", "line_no"))
     assert [r[1] for r in loaded] == [2, 3]
@@ -62,6 +66,14 @@ def test_load_is_idempotent(spark, lines, scratch):
     assert set(bad.columns) >= {"passengerId", "reason"}
 
 
+def test_a_stopped_load_is_completed(spark, lines, scratch):
+    legs_root = f"{scratch}/legs"
+    # What a load leaves that stopped between writing rows and entering its files.
+    feed.accepted_lines(lines).where("line_no = 2").write.partitionBy("source_file").parquet(legs_root)
+    assert feed.load_teleport_feed(lines, legs_root, f"{scratch}/quarantine") == 2
+    assert spark.read.parquet(legs_root).count() == 2
+
+
 def test_landed_files_bind_by_header(spark, scratch):
     root = f"{scratch}/landing"
     os.makedirs(f"{root}/source_file=a.csv")
@@ -70,10 +82,16 @@ def test_landed_files_bind_by_header(spark, scratch):
         f.write('passengerId,teleportId,from,to,date\n1,2,"f,r",us,2002-10-05\n 3,4,,x,2002-10-05\n')
     with open(f"{root}/source_file=b.csv/part.csv", "w") as f:
         f.write("date,teleportId,passengerId\n2002-10-07,9,8\n")
+    os.makedirs(f"{root}/source_file=c.csv")
+    with open(f"{root}/source_file=c.csv/part.csv", "w") as f:
+        f.write(",".join([*(f"x{i}" for i in range(35)), *TELEPORT_FIELDS]) + "\r\n")
+        f.write("," * 35 + '5,6,"two\nlines","say ""hi""",2002-10-08\r\n\r\n' + "," * 35 + '7,8,,"",\r\n')
     got = sorted_rows(read_landed_feed(spark, root, TELEPORT_FIELDS))
     assert got == [("a.csv", 2, "1", "2", "f,r", "us", "2002-10-05"),
                    ("a.csv", 3, " 3", "4", None, "x", "2002-10-05"),
-                   ("b.csv", 2, "8", "9", None, None, "2002-10-07")]
+                   ("b.csv", 2, "8", "9", None, None, "2002-10-07"),
+                   ("c.csv", 2, "5", "6", "two\nlines", 'say "hi"', "2002-10-08"),
+                   ("c.csv", 5, "7", "8", None, "", None)]
 
 
 def test_upsert_replaces_keys_and_reruns_unchanged(spark, lines, scratch):
@@ -112,3 +130,7 @@ def test_monthly_report_with_feed_resumes_without_double_counting(spark, lines,
     feed.update_monthly_state(base, lines, resumed)
     assert sorted_rows(feed.monthly_report_from_state(spark, resumed)) == expected
     assert expected == [(10, 2), (11, 1)]
+    assert feed.update_monthly_state(base, lines, resumed) == 0
+    grown = base.unionByName(legs(spark, [(3, 44, "a", "b", "2002-12-01")]))
+    assert feed.update_monthly_state(grown, lines, resumed) == 1
+    assert sorted_rows(feed.monthly_report_from_state(spark, resumed)) == [*expected, (12, 1)]

@@ -1,7 +1,8 @@
 """Report files and the report suite.
 
-Reports are sorted, headed CSV files; each is written as one part into a
-new folder (the write fails if the folder exists).
+Reports are sorted, headed CSV files, written into a new folder (the write
+fails if the folder exists).  Reports of bounded length are one file; those
+that grow with the log are files in order.
 """
 
 from __future__ import annotations
@@ -50,20 +51,21 @@ def write_frequent_report(legs: DataFrame, passengers: DataFrame, path: str,
 
 def write_runs_report(legs: DataFrame, path: str, mode: str = "errorifexists") -> None:
     write_report(paths.longest_runs(legs), path, RUNS_HEADER,
-                 ["-longest_run", "passenger_id"], mode)
+                 ["-longest_run", "passenger_id"], mode, single_file=False)
 
 
 def write_pairs_report(legs: DataFrame, path: str, min_count: int = 4,
                        mode: str = "errorifexists") -> None:
-    write_report(pairs.frequent_companions(legs, min_count), path, PAIRS_HEADER, PAIR_ORDER, mode)
+    write_report(pairs.frequent_companions(legs, min_count), path, PAIRS_HEADER, PAIR_ORDER, mode,
+                 single_file=False)
 
 
 def write_pairs_range_report(legs: DataFrame, path: str, min_count: int = 3,
                              start: dt.date = dt.date(1997, 1, 1),
                              end: dt.date = dt.date(1997, 12, 31),
-                             mode: str = "errorifexists") -> None:
+                             mode: str = "errorifexists", single_file: bool = False) -> None:
     df = pairs.companions_between_dates(legs, min_count, start, end)
-    write_report(df, path, PAIRS_RANGE_HEADER, PAIR_ORDER, mode)
+    write_report(df, path, PAIRS_RANGE_HEADER, PAIR_ORDER, mode, single_file)
 
 
 REPORTS = ["monthly", "frequent", "frequent_unknown", "runs", "pairs", "pairs_in_range"]
@@ -79,7 +81,8 @@ def run_reports(teleports: DataFrame, passengers: DataFrame, out_dir: str,
     jobs; a lost executor only recomputes its blocks from the scan.
     Returns the folders written, in report order.
     """
-    legs = cleaning.clean_teleports(teleports).persist(StorageLevel.MEMORY_AND_DISK)
+    legs = cleaning.clean_teleports(teleports).drop("recorded_at") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     names = cleaning.clean_passengers(passengers).persist(StorageLevel.MEMORY_AND_DISK)
     wanted = only or REPORTS
     written = []
@@ -135,7 +138,7 @@ def pairs_report_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the companions-in-range report (1997, at least 3 trips) and return its lines."""
     path = work_dir(spark, "pairs-report")
     legs = cleaning.clean_teleports(tables.teleports(spark, tables_dir))
-    write_pairs_range_report(legs, path)
+    write_pairs_range_report(legs, path, single_file=True)
     return read_report_lines(spark, path)
 
 
@@ -159,7 +162,7 @@ FROM ranged
 
 
 def _reported(spark: SparkSession, name: str, result: DataFrame, headers: list[str],
-              order: list[str]) -> DataFrame:
+              order: list[str], single_file: bool = True) -> DataFrame:
     """Save ``result`` once, write its headed report from the saved rows, return the saved rows.
 
     The report and the returned table come from one computation; both land
@@ -168,7 +171,7 @@ def _reported(spark: SparkSession, name: str, result: DataFrame, headers: list[s
     root = work_dir(spark, name)
     result.write.parquet(f"{root}/result")
     saved = spark.read.parquet(f"{root}/result")
-    write_report(saved, f"{root}/report", headers, order)
+    write_report(saved, f"{root}/report", headers, order, single_file=single_file)
     return saved
 
 
@@ -204,16 +207,18 @@ def top_passengers_distinct_report(spark: SparkSession, tables_dir: str) -> Data
 
 def longest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = paths.longest_runs(_clean_legs(spark, tables_dir))
-    return _reported(spark, "runs", df, RUNS_HEADER, ["-longest_run", "passenger_id"])
+    return _reported(spark, "runs", df, RUNS_HEADER, ["-longest_run", "passenger_id"],
+                     single_file=False)
 
 
 def frequent_companions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = pairs.frequent_companions(_clean_legs(spark, tables_dir))
-    return _reported(spark, "pairs", df, PAIRS_HEADER, PAIR_ORDER)
+    return _reported(spark, "pairs", df, PAIRS_HEADER, PAIR_ORDER, single_file=False)
 
 
 def companions_between_dates_report(spark: SparkSession, tables_dir: str, min_count: int = 3,
                                     start: dt.date = dt.date(1997, 1, 1),
                                     end: dt.date = dt.date(1997, 12, 31)) -> DataFrame:
     df = pairs.companions_between_dates(_clean_legs(spark, tables_dir), min_count, start, end)
-    return _reported(spark, "pairs-in-range", df, PAIRS_RANGE_HEADER, PAIR_ORDER)
+    return _reported(spark, "pairs-in-range", df, PAIRS_RANGE_HEADER, PAIR_ORDER,
+                     single_file=False)

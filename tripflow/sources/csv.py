@@ -8,6 +8,12 @@ to the CSV reader because it would bind by position.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +22,39 @@ from tripflow.functions import empty_to_null, is_clean_leg, parse_date, parse_in
 # Header names of the raw trip feed, and of the raw passenger feed.
 TELEPORT_FIELDS = ["passengerId", "teleportId", "from", "to", "date"]
 PASSENGER_FIELDS = ["passengerId", "firstName", "lastName"]
+# Quotes inside a quoted field are doubled, and blanks are data.
+CSV_FIELD_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false",
+                     "ignoreTrailingWhiteSpace": "false"}
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, grouped by their header line."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), "value")
+    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    # Only file names come to the driver, as they do for any read.
+    grouped = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [r.files for r in grouped.orderBy("header").collect()]
 
 
 def read_csv_by_header(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
-    """Read CSV files with a header; return ``fields`` as strings, null where a column is absent."""
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("inferSchema", False).csv(path))
-    present = set(raw.columns)
-    return raw.select([
-        (F.col(f"`{f}`") if f in present else F.lit(None).cast("string")).alias(f)
-        for f in fields
-    ])
+    """Read CSV files that each have a header of their own; return ``fields`` as strings.
+
+    Files with other column orders, further columns or missing ones may lie
+    in one folder; a column that a file lacks reads as null.  Quoted fields may
+    hold line breaks, and blanks are kept.
+    """
+    tables = []
+    for files in _files_by_header(spark, path):
+        raw = spark.read.options(**CSV_FIELD_OPTIONS).option("header", True) \
+            .option("multiLine", True).csv(files)
+        present = set(raw.columns)
+        tables.append(raw.select([
+            (F.col(f"`{f}`") if f in present else F.lit(None)).cast("string").alias(f)
+            for f in fields]))
+    if not tables:
+        return spark.createDataFrame([], ", ".join(f"`{f}` STRING" for f in fields))
+    return reduce(DataFrame.unionAll, tables)
 
 
 def parse_teleport_fields(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -65,43 +93,37 @@ def read_passengers_csv(spark: SparkSession, path: str, clean: bool = True) -> D
     return rows.where(F.col("passenger_id") >= 0) if clean else rows
 
 
-# Quoting of landed feed lines: RFC 4180 doubled quotes, blanks kept as data.
-CSV_FIELD_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false",
-                     "ignoreTrailingWhiteSpace": "false"}
-# Widest header a landed feed file may have; extra columns are ignored.
-MAX_FEED_COLUMNS = 32
-
-
 def landed_lines(files: DataFrame, fields: list[str]) -> DataFrame:
-    """Lines of landed CSV files, bound by each file's own header.
-
-    ``files`` has one row per file: ``source_file`` and ``value`` (the
-    whole text).  Every file is bound by the names in its first line, so
-    files with different column orders can land side by side, and absent
-    columns read as null.  Output: source_file, line_no (the header is
-    line 1) and ``fields`` as strings.  Fields are CSV-quoted as usual; a
-    quoted field may not span lines.
+    """Records of landed CSV files, bound by each file's own header.
+
+    ``files`` has one row per file: ``source_file`` and ``value``, its whole
+    text.  Output: ``source_file``, ``line_no`` (the line on which a record
+    begins; the header is line 1) and ``fields`` as strings, null where the
+    file lacks the column or the field is empty and unquoted.  Quoted fields
+    may hold commas, doubled quotes and line breaks; blank lines are no
+    records.
     """
-    schema = ", ".join(f"_c{i} STRING" for i in range(MAX_FEED_COLUMNS))
-    as_array = lambda s: F.array(*[s[f"_c{i}"] for i in range(MAX_FEED_COLUMNS)])
-    lines = F.split(F.col("value"), "\r?\n")
-    lines = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)) \
-        .otherwise(lines)
-    with_header = files.select(
-        "source_file", lines.alias("lines"),
-        as_array(F.from_csv(F.element_at(lines, 1), schema)).alias("header"))
-    body = with_header.select(
-        "source_file", "header",
-        F.posexplode(F.slice(F.col("lines"), 2, F.greatest(F.size("lines") - 1, F.lit(0))))
-        .alias("pos", "line"))
-    values = as_array(F.from_csv(F.col("line"), schema, CSV_FIELD_OPTIONS))
-    cols = []
-    for f in fields:
-        at = F.array_position(F.col("header"), F.lit(f))
-        cols.append(F.when(at > 0, F.element_at(F.col("_v"), at.cast("int"))).alias(f))
-    return (body.select("source_file", (F.col("pos") + 2).cast("bigint").alias("line_no"),
-                        values.alias("_v"), "header")
-            .select("source_file", "line_no", *cols))
+    schema = ", ".join(["source_file STRING", "line_no BIGINT", *[f"`{f}` STRING" for f in fields]])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(*[c.to_pylist() for c in batch.columns]):
+                rows = csv.reader(io.StringIO(text or "", newline=""), quoting=csv.QUOTE_NOTNULL)
+                header = next(rows, [])
+                at = [header.index(f) if f in header else None for f in fields]
+                found, line = [], rows.line_num + 1
+                for row in rows:
+                    if row:
+                        found.append((name, line, *[row[i] if i is not None and i < len(row) else None
+                                                    for i in at]))
+                    line = rows.line_num + 1
+                if found:
+                    kinds = [pa.string(), pa.int64(), *[pa.string()] * len(fields)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(column, kind) for column, kind in zip(zip(*found), kinds)],
+                        names=["source_file", "line_no", *fields])
+
+    return files.select("source_file", "value").mapInArrow(parse, schema)
 
 
 def read_landed_feed(spark: SparkSession, landing_dir: str, fields: list[str]) -> DataFrame:
