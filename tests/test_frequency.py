@@ -4,37 +4,34 @@ from tests.helpers import legs, names, rows_of, sorted_rows
 from tripflow.operators import frequency
 
 # Passenger names in these tests are made up for the test.
-TRIPS = [(1, 1001), (1, 1002), (1, 1003), (2, 1003), (3, 1001), (3, 1002), (4, 1003), (5, 1004),
-         (6, 1005)]
+PEOPLE = [(70, "Liv", "Berg"), (71, "Oda", "Lie"), (73, "Nils", "Dahl"), (99, "Never", "Travelled")]
+# Legs of each passenger: 70 has most legs, all on one trip; 72 and 74 have no name.
+LOGGED = {70: [5, 5, 5, 5], 71: [5, 6, 7], 72: [6, 8], 73: [9, 8], 74: [9]}
 
 
 def _legs(spark, pairs):
-    return legs(spark, [(p, t, "a", "b", "2024-01-01") for p, t in pairs])
+    return legs(spark, [(p, t, "no", "pt", "1999-06-06") for p, t in pairs])
+
+
+def _logged(spark):
+    return _legs(spark, [(p, t) for p, trips in LOGGED.items() for t in trips])
 
 
 def test_unknown_names(spark):
-    people = names(spark, [(1, "John", "Doe"), (2, "Jane", "Smith"), (3, "Alice", "Johnson")])
-    got = rows_of(frequency.top_passengers_unknown(_legs(spark, TRIPS), people)
+    got = rows_of(frequency.top_passengers_unknown(_logged(spark), names(spark, PEOPLE))
                   .orderBy(F.col("teleports").desc(), "passenger_id"))
-    assert got == [(1, 3, "John", "Doe"), (3, 2, "Alice", "Johnson"), (2, 1, "Jane", "Smith"),
-                   (4, 1, "Unknown", "Unknown"), (5, 1, "Unknown", "Unknown"),
-                   (6, 1, "Unknown", "Unknown")]
+    assert got == [(70, 4, "Liv", "Berg"), (71, 3, "Oda", "Lie"), (72, 2, "Unknown", "Unknown"),
+                   (73, 2, "Nils", "Dahl"), (74, 1, "Unknown", "Unknown")]
 
 
 def test_inner_names(spark):
-    people = names(spark, [(1, "John", "Doe"), (2, "Jane", "Smith"), (3, "Alice", "Johnson"),
-                           (4, "Bob", "Brown")])
-    got = sorted_rows(frequency.top_passengers_inner(_legs(spark, TRIPS), people))
-    assert got == [(1, 3, "John", "Doe"), (2, 1, "Jane", "Smith"), (3, 2, "Alice", "Johnson"),
-                   (4, 1, "Bob", "Brown")]
+    got = sorted_rows(frequency.top_passengers_inner(_logged(spark), names(spark, PEOPLE)))
+    assert got == [(70, 4, "Liv", "Berg"), (71, 3, "Oda", "Lie"), (73, 2, "Nils", "Dahl")]
 
 
 def test_distinct_then_inner_join(spark):
-    t = _legs(spark, [(1, 1), (1, 4), (1, 5), (2, 2), (2, 6), (3, 3), (1, 1)])
-    people = names(spark, [(1, "John", "Doe"), (2, "Jane", "Smith"), (3, "Bob", "Brown"),
-                           (4, "Smith", "Red"), (5, "Duke", "Yellow"), (6, "Ann", "Green")])
-    got = sorted_rows(frequency.top_passengers_distinct(t, people))
-    assert got == [(1, 3, "John", "Doe"), (2, 2, "Jane", "Smith"), (3, 1, "Bob", "Brown")]
+    got = sorted_rows(frequency.top_passengers_distinct(_logged(spark), names(spark, PEOPLE)))
+    assert got == [(70, 1, "Liv", "Berg"), (71, 3, "Oda", "Lie"), (73, 2, "Nils", "Dahl")]
 
 
 def test_missing_name_variants_with_cut(spark):

@@ -16,16 +16,12 @@ def _trips(spark, manifest, dates=None):
     return legs(spark, rows)
 
 
-def test_pairs_above_three(spark):
-    t = _trips(spark, {100: [1, 2, 3, 4, 5], 101: [1, 2, 3, 4, 5], 102: [1, 2, 3, 4, 5],
-                       103: [1, 2, 3, 4]})
-    got = sorted_rows(pairs.frequent_companions(t))
-    assert got == [(1, 2, 4), (1, 3, 4), (1, 4, 4), (2, 3, 4), (2, 4, 4), (3, 4, 4)]
-
-
-def test_pairs_second_fixture(spark):
-    t = _trips(spark, {1: [1, 2, 3], 2: [1, 2, 3], 3: [1, 2, 3], 4: [2, 3], 5: [2, 3], 6: [1, 2]})
-    assert sorted_rows(pairs.frequent_companions(t)) == [(1, 2, 4), (2, 3, 5)]
+def test_only_pairs_above_the_threshold(spark):
+    """10 and 20 share five trips, 20 and 30 four, 10 and 30 three."""
+    t = _trips(spark, {1: [20, 10, 30], 2: [30, 20, 10], 3: [10, 30, 20], 4: [20, 10], 5: [10, 20],
+                       6: [30, 20], 7: [10], 8: [30]})
+    assert sorted_rows(pairs.frequent_companions(t)) == [(10, 20, 5), (20, 30, 4)]
+    assert sorted_rows(pairs.frequent_companions(t, min_count=5)) == [(10, 20, 5)]
 
 
 def test_repeated_passenger_pairs_by_position(spark):
@@ -51,14 +47,13 @@ def test_raw_pairs_count_is_n_choose_2(spark):
 
 
 def test_between_dates(spark):
-    dates = {100 + i: f"2024-01-0{i + 1}" for i in range(7)}
-    t = _trips(spark, {100: [1, 2, 3, 4, 5], 101: [1, 2, 3, 4, 5], 102: [1, 2, 3, 4, 5],
-                       103: [1, 2], 104: [1, 3], 105: [1, 4], 106: [1, 5]}, dates)
-    got = sorted_rows(pairs.companions_between_dates(t, 4, dt.date(2024, 1, 1),
-                                                     dt.date(2024, 1, 6)))
-    d = dt.date
-    assert got == [(1, 2, 4, d(2024, 1, 1), d(2024, 1, 4)), (1, 3, 4, d(2024, 1, 1), d(2024, 1, 5)),
-                   (1, 4, 4, d(2024, 1, 1), d(2024, 1, 6))]
+    """Both ends of the range count; trips outside it lower the pair's number."""
+    days = {1: "1999-05-31", 2: "1999-06-01", 3: "1999-06-10", 4: "1999-06-30", 5: "1999-07-01"}
+    t = _trips(spark, {n: [10, 20] if n in (1, 3) else [10, 20, 30] for n in days}, days)
+    june = dt.date(1999, 6, 1), dt.date(1999, 6, 30)
+    assert sorted_rows(pairs.companions_between_dates(t, 3, *june)) == [(10, 20, 3, *june)]
+    assert sorted_rows(pairs.companions_between_dates(t, 2, *june)) == [
+        (10, 20, 3, *june), (10, 30, 2, *june), (20, 30, 2, *june)]
 
 
 def test_trip_is_id_and_date(spark):
