@@ -24,9 +24,16 @@ ROWS, CELLS = 4, 8      # three bits of a mark choose its cell in each row
 ENLARGEMENTS = 7        # enough for texts of millions of passages
 PASSAGE_END = r"(?<=[.!?])\s+|\n+"
 
-_EMPTY = "named_struct('n', 0, 'key', 0L, 'check', 0L)"
 _CHECK = "(xxhash64({0}) & 65535L)"
-_PLACE = f"(shiftrightunsigned({{0}}, 3 * ({{1}} div {CELLS})) & 7L) = {{1}} % {CELLS}"
+# A cell takes the marks whose bits under its mask have the wanted value.
+_PLACES = "array({})".format(", ".join(
+    f"named_struct('mask', {7 << 3 * row}L, 'want', {cell << 3 * row}L)"
+    for row in range(ROWS) for cell in range(CELLS)))
+
+
+def _cell(n: str, key: str, check: str, place: str) -> str:
+    return (f"named_struct('n', {n}, 'key', {key}, 'check', {check}, "
+            f"'mask', {place}.mask, 'want', {place}.want)")
 
 
 def passage_marks(text: Column) -> Column:
@@ -35,47 +42,54 @@ def passage_marks(text: Column) -> Column:
     return F.array_distinct(F.transform(passages, lambda passage: F.xxhash64(passage)))
 
 
-def _sketch(items: str) -> str:
-    """Cells of an array of (key, n), each mark counted ``n`` times."""
-    here = _PLACE.format("x.key", "i")
-    return f"""transform(sequence(0, {ROWS * CELLS - 1}), i -> aggregate(
-        filter({items}, x -> {here}), {_EMPTY},
-        (c, x) -> named_struct('n', c.n + x.n, 'key', c.key ^ x.key,
-                               'check', c.check ^ {_CHECK.format("x.key")})))"""
+def _mixed(marks: str, value: str) -> str:
+    return f"aggregate({marks}, 0L, (total, x) -> total ^ {value})"
+
+
+def _sketch(more: str, less: str | None = None) -> str:
+    """Cells of the marks ``more``, with the marks ``less`` subtracted."""
+    def own(marks: str) -> str:
+        return f"filter({marks}, x -> (x & p.mask) = p.want)"
+
+    fields, both, count = f"'more', {own(more)}", "own.more", "size(own.more)"
+    if less:
+        fields += f", 'less', {own(less)}"
+        both, count = "concat(own.more, own.less)", "size(own.more) - size(own.less)"
+    cell = _cell(count, _mixed(both, "x"), _mixed(both, _CHECK.format("x")), "p")
+    return f"transform({_PLACES}, p -> transform(array(named_struct({fields})), own -> {cell})[0])"
 
 
 def _recovered(cells: str) -> str:
     """Number of marks that can be recovered from cells; null if some stay hidden."""
     single = f"filter(s.cells, c -> abs(c.n) = 1 AND c.check = {_CHECK.format('c.key')})"
-    here = _PLACE.format("x.key", "i")
-    return f"""aggregate(sequence(1, {ROWS * CELLS}), named_struct('cells', {cells}, 'found', 0),
-        (s, round) -> transform(
+    taken = _cell("c.n - x.n", "c.key ^ x.key", f"c.check ^ {_CHECK.format('x.key')}", "c")
+    # Once a round finds nothing, the remaining ones only pass the cells on.
+    return f"""aggregate(sequence(1, {ROWS * CELLS}),
+        named_struct('cells', {cells}, 'found', 0, 'ended', false),
+        (s, round) -> IF(s.ended, s, transform(
             array(array_distinct(transform({single}, c -> named_struct('key', c.key, 'n', c.n)))),
-            bare -> IF(size(bare) = 0, s, named_struct(
-                'cells', transform(s.cells, (cell, i) -> aggregate(
-                    filter(bare, x -> {here}), cell,
-                    (c, x) -> named_struct('n', c.n - x.n, 'key', c.key ^ x.key,
-                                           'check', c.check ^ {_CHECK.format("x.key")}))),
-                'found', s.found + size(bare))))[0],
+            bare -> IF(size(bare) = 0,
+                named_struct('cells', s.cells, 'found', s.found, 'ended', true),
+                named_struct('cells', transform(s.cells, cell -> aggregate(
+                    filter(bare, x -> (x.key & cell.mask) = cell.want), cell, (c, x) -> {taken})),
+                    'found', s.found + size(bare), 'ended', false)))[0]),
         s -> IF(exists(s.cells, c -> c.n != 0 OR c.key != 0L OR c.check != 0L),
                 CAST(NULL AS INT), s.found))"""
 
 
-def _enlarged(items: str, level: int = 1) -> str:
-    """Number of marks left in signed items, from eight sketches instead of one."""
-    part, bit = f"part{level}", 3 * (ROWS + level - 1)
-    found = _recovered(_sketch(part))
+def _enlarged(more: str, less: str, level: int = 1) -> str:
+    """Number of marks in which two sets differ, from eight sketches instead of one."""
+    part, bits = f"part{level}", 3 * (ROWS + level - 1)
+    found = _recovered(_sketch(f"{part}.more", f"{part}.less"))
     if level < ENLARGEMENTS:
-        found = f"coalesce({found}, {_enlarged(part, level + 1)})"
-    return f"""aggregate(transform(transform(sequence(0L, 7L), p ->
-        filter({items}, x -> (shiftrightunsigned(x.key, {bit}) & 7L) = p)), {part} -> {found}),
+        found = f"coalesce({found}, {_enlarged(f'{part}.more', f'{part}.less', level + 1)})"
+    own = f"filter({{}}, x -> (x & {7 << bits}L) = p)"
+    wanted = ", ".join(f"{value << bits}L" for value in range(8))
+    return f"""aggregate(transform(transform(array({wanted}), p ->
+        named_struct('more', {own.format(more)}, 'less', {own.format(less)})), {part} -> {found}),
         0, (total, d) -> total + d)"""
 
 
-def _signed(marks: str, n: int) -> str:
-    return f"transform({marks}, mark -> named_struct('key', mark, 'n', {n}))"
-
-
 def _written(cells: str) -> str:
     return f"""base64(unhex(array_join(transform({cells}, c -> concat(
         lpad(hex(CAST(c.n & 65535 AS BIGINT)), 4, '0'), lpad(hex(c.key), 16, '0'),
@@ -93,15 +107,14 @@ def compare_versions(versions: DataFrame, first: str, others: list[str]) -> Data
     """
     names = [first, *others]
     kept = [c for c in versions.columns if c not in names]
-    sketched = versions.withColumns({f"{name}_cells": F.expr(_sketch(_signed(name, 1)))
+    sketched = versions.withColumns({f"{name}_cells": F.expr(_sketch(name))
                                      for name in names})
     differing = {}
     for name in others:
-        left = f"""zip_with({first}_cells, {name}_cells, (a, b) -> named_struct(
-            'n', a.n - b.n, 'key', a.key ^ b.key, 'check', a.check ^ b.check))"""
-        items = f"concat({_signed(first, 1)}, {_signed(name, -1)})"
+        left = f"""zip_with({first}_cells, {name}_cells,
+            (a, b) -> {_cell("a.n - b.n", "a.key ^ b.key", "a.check ^ b.check", "a")})"""
         differing[f"{name}_differing"] = F.expr(
-            f"coalesce({_recovered(left)}, {_enlarged(items)})")
+            f"coalesce({_recovered(left)}, {_enlarged(first, name)})")
     sizes = {name: F.size(first) + F.size(name) for name in others}
     return sketched.withColumns(differing).select(
         *kept,
