@@ -3,6 +3,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import legs, names, rows_of, sorted_rows
 from tripflow.operators import frequency, pairs
@@ -46,6 +47,21 @@ def test_raw_pairs_count_is_n_choose_2(spark):
         assert p == n * size * (size - 1) // 2
 
 
+def test_large_trips_are_paired_by_many_tasks(spark):
+    n = 3 * pairs.BLOCK + 7
+    t = _trips(spark, {1: range(n), 2: [5, 5, 900]})
+    weights = pairs.pair_weights(t).withColumn("task", F.spark_partition_id())
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        found = weights.where("teleport_id = 1").agg(
+            F.count("*"), F.count_distinct("passenger_id_1", "passenger_id_2"),
+            F.count_distinct("task"), F.max(F.expr("passenger_id_1 >= passenger_id_2"))).first()
+    finally:
+        spark.conf.set(merging, "true")
+    assert tuple(found)[:2] == (n * (n - 1) // 2,) * 2 and found[2] > 2 and found[3] is False
+
+
 def test_between_dates(spark):
     """Both ends of the range count; trips outside it lower the pair's number."""
     days = {1: "1999-05-31", 2: "1999-06-01", 3: "1999-06-10", 4: "1999-06-30", 5: "1999-07-01"}

@@ -131,6 +131,10 @@ WHERE d.dates > 1 OR r.routes > 1
 """
 
 
+# Passengers of a trip that are paired with those of another block in one row.
+BLOCK = 256
+
+
 def trip_multiplicities(legs: DataFrame, trip: list[str]) -> DataFrame:
     """(trip..., passenger_id, m): how many rows each passenger has on each trip.
 
@@ -147,16 +151,25 @@ def pair_weights(legs: DataFrame, trip: list[str] | None = None) -> DataFrame:
     ``passenger_id_1 <= passenger_id_2``; a passenger listed ``m`` times
     pairs with itself ``m(m-1)/2`` times.  Only pairs with weight > 0 are
     kept.  Each trip's distinct passengers are gathered inside the trip
-    partitioning (no further exchange), sorted, and every pair is taken
-    once as (element i, element j > i) plus the self-pairs; there is no
-    self-join, so the legs are scanned and shuffled once.
+    partitioning, sorted and cut into blocks.  Every two blocks of a trip, and
+    every block with itself, form one row; these rows are dealt out anew, so
+    the pairs of a very large trip are made by many tasks.
     """
     trip = trip or ["teleport_id"]
     members = (trip_multiplicities(legs, trip).groupBy(*trip)
                .agg(F.array_sort(F.collect_list(F.struct("passenger_id", "m"))).alias("ps")))
-    firsts = members.select(*trip, "ps", F.posexplode("ps").alias("i", "a"))
+    blocks = members.select(*trip, F.expr(
+        f"transform(sequence(0, (size(ps) - 1) div {BLOCK}), "
+        f"i -> slice(ps, i * {BLOCK} + 1, {BLOCK}))").alias("blocks"))
+    lefts = blocks.select(*trip, "blocks", F.posexplode("blocks").alias("i", "left"))
+    meetings = lefts.select(*trip, "i", "left", F.posexplode(
+        F.slice("blocks", F.col("i") + 1, F.size("blocks"))).alias("ahead", "right")) \
+        .repartition(*trip, "i", "ahead")
+    firsts = meetings.select(*trip, "ahead", "right", F.posexplode("left").alias("at", "a"))
+    # Within one block a passenger meets itself and those after it.
     seconds = firsts.select(*trip, "a", F.explode(
-        F.slice(F.col("ps"), F.col("i") + 1, F.size("ps"))).alias("b"))
+        F.when(F.col("ahead") > 0, F.col("right"))
+        .otherwise(F.slice("right", F.col("at") + 1, F.size("right")))).alias("b"))
     same = F.col("a.passenger_id") == F.col("b.passenger_id")
     weight = F.when(same, F.col("a.m") * (F.col("a.m") - 1) / 2) \
         .otherwise(F.col("a.m") * F.col("b.m"))

@@ -289,3 +289,36 @@ def trip_gap_days(legs: DataFrame) -> DataFrame:
             .groupBy(F.col("gap").cast("bigint").alias("gap_days"))
             .agg(F.count(F.lit(1)).alias("gaps"),
                  F.count_distinct("passenger_id").alias("passengers")))
+
+
+def home_return_days(legs: DataFrame, home: str = HOME) -> DataFrame:
+    """Days from leaving home to the next return: (days, absences, passengers).
+
+    A departure that is followed by another departure has no logged return and
+    is left out, as are legs that neither leave home nor reach it.
+    """
+    leaves, returns = is_home("origin", home), is_home("destination", home)
+    in_order = Window.partitionBy("passenger_id").orderBy(*LEG_ORDER)
+    moves = legs.where(leaves != returns).select(
+        "passenger_id", leaves.alias("leaves"), "teleport_date",
+        F.lead(leaves).over(in_order).alias("next_leaves"),
+        F.lead("teleport_date").over(in_order).alias("back"))
+    return (moves.where(F.col("leaves") & ~F.col("next_leaves"))
+            .groupBy(F.datediff("back", "teleport_date").cast("bigint").alias("days"))
+            .agg(F.count(F.lit(1)).alias("absences"),
+                 F.count_distinct("passenger_id").alias("passengers")))
+
+
+def tours_outside_home(legs: DataFrame, home: str = HOME) -> DataFrame:
+    """Every sequence of countries between two stays at home: (tour, times, passengers)."""
+    paths = travel_paths(legs).withColumn("at_home", F.concat(
+        F.array(F.lit(-1)),
+        F.expr("filter(transform(path, (stop, i) -> IF(coalesce(lower(stop) = "
+               f"'{home.lower()}', false), i, -1)), i -> i >= 0)"),
+        F.array(F.size("path"))))
+    tours = paths.select("passenger_id", F.explode(F.expr(
+        "transform(sequence(1, size(at_home) - 1), k -> "
+        "slice(path, at_home[k - 1] + 2, at_home[k] - at_home[k - 1] - 1))")).alias("tour"))
+    return (tours.where(F.size("tour") > 0).groupBy("tour")
+            .agg(F.count(F.lit(1)).alias("times"),
+                 F.count_distinct("passenger_id").alias("passengers")))

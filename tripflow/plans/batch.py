@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import (calendar, cleaning, feed, frequency, graph, pairs, paths,
-                                pseudonyms, routes, sketches)
+                                pseudonyms, routes, sketches, trips)
 from tripflow.sources import tables
 
 # Passenger looked up by the companion search (the pooled account).
@@ -313,3 +313,23 @@ def trip_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_file_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_file_lateness(tables.teleport_lines(spark, tables_dir))
+
+
+def home_return_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.home_return_days(_legs(spark, tables_dir))
+
+
+def tours_outside_home(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.tours_outside_home(_legs(spark, tables_dir))
+
+
+def companion_pairs_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trips.companion_pairs_by_route(_legs(spark, tables_dir))
+
+
+def oversized_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trips.oversized_trips(trips.conform_trips(_legs(spark, tables_dir)))
+
+
+def anonymity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trips.crowd_sizes(_legs(spark, tables_dir))

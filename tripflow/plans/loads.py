@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripflow.operators import cleaning, feed, pseudonyms
+from tripflow.operators import cleaning, feed, pseudonyms, trips
 from tripflow.session import work_dir
 from tripflow.sources import read_current, tables, write_version
+from tripflow.sources.csv import TELEPORT_FIELDS, landed_lines
 
 
 def load_teleport_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,34 +53,81 @@ def extend_id_map_table(spark: SparkSession, map_root: str, passengers: DataFram
     return read_current(spark, map_root)
 
 
-def pseudonymise_passengers(spark: SparkSession, tables_dir: str,
-                            seed: int = pseudonyms.DEFAULT_SEED,
-                            id_space: int = pseudonyms.DEFAULT_ID_SPACE) -> DataFrame:
-    """Rewrite the passenger table; save it and the id map (old_id, new_id) for the trip job."""
-    root = work_dir(spark, "pseudonymised-passengers")
-    people = tables.passengers(spark, tables_dir)
-    ids_path = f"{root}/passenger_id_map"
+def conform_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of trips and that of who boarded them; return the trips."""
+    root = work_dir(spark, "conformed")
+    legs = cleaning.clean_teleports(tables.teleports(spark, tables_dir))
+    trips.conform_trips(legs).write.parquet(f"{root}/trips")
+    trips.boardings(legs).write.parquet(f"{root}/boardings")
+    return spark.read.parquet(f"{root}/trips")
+
+
+def import_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load trip CSV files, each by its own header; return the accepted records."""
+    root = work_dir(spark, "trip-files")
+    files = tables.trip_files(spark, tables_dir).withColumnRenamed("content", "value")
+    feed.load_teleport_feed(landed_lines(files, TELEPORT_FIELDS), f"{root}/legs", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/legs").select("source_file", *feed.LEG_FIELDS)
+
+
+def write_pseudonymised_passengers(people: DataFrame, out: str, seed: int = pseudonyms.DEFAULT_SEED,
+                                   id_space: int = pseudonyms.DEFAULT_ID_SPACE) -> None:
+    """Write ``passengers`` under ``out`` and, for the trip job, ``passenger_id_map``."""
+    ids_path = f"{out}/passenger_id_map"
     pseudonyms.id_map(people, seed, id_space).write.parquet(ids_path)
-    ids = spark.read.parquet(ids_path)
-    names = pseudonyms.name_map(people, seed)
-    out = f"{root}/passengers"
-    pseudonyms.pseudonymise_passengers(people, ids, names).write.parquet(out)
-    return spark.read.parquet(out)
+    ids = people.sparkSession.read.parquet(ids_path)
+    pseudonyms.pseudonymise_passengers(people, ids, pseudonyms.name_map(people, seed)) \
+        .write.parquet(f"{out}/passengers")
+
+
+def write_pseudonymised_teleports(legs: DataFrame, ids: DataFrame, out: str,
+                                  seed: int = pseudonyms.DEFAULT_SEED) -> None:
+    """Write ``teleports`` under ``out`` by a saved id map and a fresh country map.
+
+    The country map is saved too, as a table and as a JSON object.
+    """
+    countries_path = f"{out}/country_map"
+    pseudonyms.country_map(legs, seed).write.parquet(countries_path)
+    countries = legs.sparkSession.read.parquet(countries_path)
+    pseudonyms.map_json(countries).coalesce(1).write.text(f"{out}/country_map_json")
+    pseudonyms.pseudonymise_teleports(legs, ids, countries).write.parquet(f"{out}/teleports")
+
+
+def pseudonymise_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the passenger table, saving the id map beside it."""
+    out = work_dir(spark, "pseudonymised-passengers")
+    write_pseudonymised_passengers(tables.passengers(spark, tables_dir), out)
+    return spark.read.parquet(f"{out}/passengers")
+
+
+def pseudonymise_teleports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the trip log with the id map saved in the folder of tables."""
+    out = work_dir(spark, "pseudonymised-teleports")
+    write_pseudonymised_teleports(tables.teleports(spark, tables_dir),
+                                  tables.passenger_id_map(spark, tables_dir), out)
+    return spark.read.parquet(f"{out}/teleports")
 
 
-def pseudonymise_teleports(spark: SparkSession, tables_dir: str,
-                           seed: int = pseudonyms.DEFAULT_SEED) -> DataFrame:
-    """Rewrite the trip log with the saved id map and a fresh country map.
+def pseudonymise_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite passengers, then trips by the id map just saved; summarise both by pseudonym.
 
-    The country map is also saved as a JSON object next to the table.
+    Travellers without a name row have no pseudonym and share the null row.
     """
-    root = work_dir(spark, "pseudonymised-teleports")
-    trips = tables.teleports(spark, tables_dir)
-    countries_path = f"{root}/country_map"
-    pseudonyms.country_map(trips, seed).write.parquet(countries_path)
-    countries = spark.read.parquet(countries_path)
-    pseudonyms.map_json(countries).coalesce(1).write.text(f"{root}/country_map_json")
-    out = f"{root}/teleports"
-    pseudonyms.pseudonymise_teleports(
-        trips, tables.passenger_id_map(spark, tables_dir), countries).write.parquet(out)
-    return spark.read.parquet(out)
+    out = work_dir(spark, "pseudonymised")
+    write_pseudonymised_passengers(tables.passengers(spark, tables_dir), out)
+    write_pseudonymised_teleports(tables.teleports(spark, tables_dir),
+                                  spark.read.parquet(f"{out}/passenger_id_map"), out)
+    named = spark.read.parquet(f"{out}/passengers").select(
+        "passenger_id", F.lit(1).alias("name_rows"), F.lit(0).alias("legs"),
+        F.array().cast("array<string>").alias("countries"))
+    logged = spark.read.parquet(f"{out}/teleports").select(
+        "passenger_id", F.lit(0).alias("name_rows"), F.lit(1).alias("legs"),
+        F.array("origin", "destination").alias("countries"))
+    both = named.unionByName(logged)
+    rows = both.groupBy("passenger_id").agg(F.sum("name_rows").alias("name_rows"),
+                                            F.sum("legs").alias("legs"))
+    countries = both.select(F.col("passenger_id").alias("id"), F.explode("countries").alias("country")) \
+        .groupBy("id").agg(F.count_distinct("country").alias("countries"))
+    return rows.join(countries, F.col("passenger_id").eqNullSafe(F.col("id")), "left").select(
+        "passenger_id", "name_rows", "legs",
+        F.coalesce("countries", F.lit(0).cast("bigint")).alias("countries"))

@@ -42,3 +42,8 @@ def passenger_id_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved country pseudonyms (code, pseudonym)."""
     return read_table(spark, tables_dir, "country_pseudonyms")
+
+
+def trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip CSV files, one row each with the file's whole text."""
+    return read_table(spark, tables_dir, "trip_files")
