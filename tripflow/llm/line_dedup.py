@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\x0c\r"
+SHARES = 8      # copies of a shared key; it has at least as many lines as ``min_docs``
 
 
 def lines_of(text: Column) -> Column:
@@ -53,7 +54,10 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, keep_first: bool = False,
               .groupBy("key").agg(F.count("*").alias("docs"),
                                   F.min(F.struct("doc_id", "pos")).alias("first"))
               .where(F.col("docs") >= min_docs))
-    dropped = occurrences.join(shared, "key")
+    # A key of very many lines is joined in several shares, each by a task of its own.
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).cast("int")
+    copied = shared.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    dropped = occurrences.withColumn("share", share).join(copied, ["key", "share"])
     if keep_first:
         dropped = dropped.where(F.struct("doc_id", "pos") != F.col("first"))
     words = (dropped.groupBy("doc_id", F.expr("pos div 64").alias("word"))
