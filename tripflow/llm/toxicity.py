@@ -74,7 +74,6 @@ def fit(features: list[np.ndarray], labels: np.ndarray, share: float) -> Toxicit
             lengths = [len(features[i]) for i in batch]
             index = np.concatenate([features[i] for i in batch])
             owner = np.repeat(np.arange(len(batch)), lengths)
-            # Longer texts hold more features of no meaning; their sum is damped in training.
             total = np.bincount(owner, weights=(weights * ratio)[index], minlength=len(batch))
             error = 1 / (1 + np.exp(-np.clip(total + intercept, -500, 500))) - toxic[batch]
             slope = np.bincount(index, weights=error[owner], minlength=size) * ratio / len(batch)
