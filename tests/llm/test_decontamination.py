@@ -34,7 +34,13 @@ def test_exact_and_reparameterised_items(spark):
              QUESTION.upper().replace("KG", "kg"), None, "", QUESTION + " " + OTHER]
     found = leaks(spark, texts, [QUESTION, None, "too short"])
     assert found[0, 0] is False and found[1, 0] is True and found[7, 0] is True
-    assert {doc for doc, _ in found} <= {0, 1, 4, 7}   # 2 turns one name into two
+    assert {doc for doc, _ in found} == {0, 1, 4, 7}   # 2 turns one name into two
+
+
+def test_capitals_make_no_difference(spark):
+    item = "Él vio cómo la niña y su señor Ñáñez iban a la calle Άλφας ayer por la mañana"
+    found = leaks(spark, [item.upper(), item.lower(), item.title()], [item])
+    assert found == {(0, 0): False, (1, 0): False, (2, 0): False}
 
 
 def test_half_of_the_windows_decide(spark):

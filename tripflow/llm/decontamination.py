@@ -1,11 +1,13 @@
 """Find documents that contain benchmark items, also with other numbers, names or units.
 
-Both sides are turned into templates: outer punctuation goes, A-Z are
-lower-cased, and numbers, units after a number, and capitalised words inside a
-sentence become typed placeholders.  Windows of eight template words are
-hashed and joined.  Placeholders make unrelated texts look alike more often,
-so each alignment of an item with a document must also be consistent: wherever
-the item repeats a value, the document must repeat its replacement.
+Outer punctuation goes, and all letters are lower-cased.  Windows of eight such
+words are hashed and joined, which finds copies in any spelling of capitals.
+To find other numbers, units and names as well, both sides are also turned into
+templates, where numbers, units after a number, and capitalised words inside a
+sentence are typed placeholders.  Placeholders make unrelated texts look alike
+more often, so each alignment of an item with a document must also be
+consistent: wherever the item repeats a value, the document must repeat its
+replacement.
 
 Documents only send windows whose hash is marked in a bit table of fixed size
 made from all benchmark windows, so the join sees few rows and the table that
@@ -24,9 +26,10 @@ from pyspark.sql import functions as F
 from tripflow.llm.text_blocks import TextBlock, mix, text_blocks
 
 WINDOW = 8
-LEAST_LITERAL = 4        # words of a window that are no placeholders
+LEAST_LITERAL = 4        # words of a template window that are no placeholders
 LEAST_SHARE = 0.5        # of an item's windows that a document must contain
-TABLE_BITS = 24
+TABLE_BITS = 26
+WHOLE = 1 << 62          # bytes; more than any block has
 
 UNITS = ("mm cm m km in ft yd mi inches feet yards miles metres meters kilometres kilometers "
          "mg g kg t oz lb lbs grams kilograms pounds ounces tons ml l litres liters gallons "
@@ -46,11 +49,8 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(block.hashes(first, last))
 
 
-def template_words(block: TextBlock):
-    """Hash of every word, its template form, whether that is a placeholder, and its document.
-
-    Words without a letter or digit are skipped.
-    """
+def _real_words(block: TextBlock):
+    """Start and end of each word that has a letter or digit, the same trimmed, and its document."""
     first, last, edges = block.words()
     owner = np.repeat(np.arange(len(block)), np.diff(edges))
     place = np.arange(len(block.data))
@@ -59,9 +59,17 @@ def template_words(block: TextBlock):
     before = np.maximum.accumulate(np.where(inner, place, -1))
     trimmed_first, trimmed_last = after[first], before[last - 1] + 1
     real = trimmed_first < trimmed_last
-    first, last, owner = first[real], last[real], owner[real]
-    trimmed_first, trimmed_last = trimmed_first[real], trimmed_last[real]
-    words = block.hashes(trimmed_first, trimmed_last)
+    return first[real], last[real], trimmed_first[real], trimmed_last[real], owner[real]
+
+
+def template_words(block: TextBlock, lowered: TextBlock):
+    """Hash of every word, its template form, whether that is a placeholder, and its document.
+
+    ``lowered`` has the same texts with all letters in lower case, whose bytes
+    may lie elsewhere.  Words without a letter or digit are skipped.
+    """
+    first, last, trimmed_first, _, owner = _real_words(block)
+    words = lowered.hashes(*_real_words(lowered)[2:4])
 
     begins = block.raw[trimmed_first]
     number = (begins >= 48) & (begins <= 57)
@@ -78,52 +86,72 @@ def template_words(block: TextBlock):
     return words, form, number | unit | name, owner
 
 
+def _window_hashes(words: np.ndarray) -> np.ndarray:
+    """Unmixed hash of the window that begins at each word."""
+    n = len(words) - WINDOW + 1
+    hashed = np.zeros(n, dtype=np.uint64)
+    for i in range(WINDOW):
+        hashed = hashed * _STEP + words[i:n + i]
+    return hashed
+
+
 def _windows(texts: DataFrame, id_column: str, text_column: str,
              marked: np.ndarray | None) -> DataFrame:
-    """Template windows of all texts: ``id``, ``pos``, ``hash`` and ``slots``.
+    """Windows of all texts: ``id``, ``pos``, ``templated``, ``hash`` and ``slots``.
 
-    ``slots`` has a number for each word: 0 for a literal one, else the hash
-    of what the placeholder stands for.  With ``marked``, only windows whose
-    bit is set there.
+    A window is listed as it stands, with null ``slots``, and once more as a
+    template if it has placeholders and enough other words.  Then ``slots`` has
+    a number for each word: 0 for a literal one, else the hash of what the
+    placeholder stands for.  ``templated`` tells whether other values can be
+    found at this position.  With ``marked``, only windows whose bit is set there.
     """
     shared = None if marked is None else texts.sparkSession.sparkContext.broadcast(marked)
 
+    def is_marked(hashed: np.ndarray) -> np.ndarray:
+        bit = hashed >> np.uint64(64 - TABLE_BITS)
+        word = shared.value[(bit >> np.uint64(6)).astype(np.int64)]
+        return (word >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                words, form, slot, owner = template_words(block)
+                lowered = next(text_blocks(
+                    batch.column(2).slice(block.rows.start, len(block)), WHOLE))
+                words, form, slot, owner = template_words(block, lowered)
                 n = len(words) - WINDOW + 1
                 if n <= 0:
                     continue
-                hashed = np.zeros(n, dtype=np.uint64)
-                literal = np.zeros(n, dtype=np.int8)
-                for i in range(WINDOW):
-                    hashed = hashed * _STEP + form[i:n + i]
-                    literal += ~slot[i:n + i]
-                hashed = mix(hashed)
-                wanted = (owner[:n] == owner[WINDOW - 1:]) & (literal >= LEAST_LITERAL)
-                if shared is not None:
-                    bit = hashed >> np.uint64(64 - TABLE_BITS)
-                    word = shared.value[(bit >> np.uint64(6)).astype(np.int64)]
-                    wanted &= (word >> (bit & np.uint64(63))) & np.uint64(1) == 1
-                at = np.flatnonzero(wanted)
-                if not len(at):
-                    continue
-                every = at[:, None] + np.arange(WINDOW)
-                slots = np.where(slot[every], words[every], 0).astype(np.uint64).view(np.int64)
-                document_start = np.searchsorted(owner, owner[at])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.rows.start, len(block)).take(pa.array(owner[at])),
-                     pa.array((at - document_start).astype(np.int64)),
-                     pa.array(hashed[at].view(np.int64)),
-                     pa.ListArray.from_arrays(
-                         np.arange(len(at) + 1, dtype=np.int32) * WINDOW, slots.ravel())],
-                    names=["id", "pos", "hash", "slots"])
-
-    picked = texts.select(F.col(id_column).alias("id"),
-                          F.col(text_column).cast("string").alias("text")).where("id IS NOT NULL")
+                whole = owner[:n] == owner[WINDOW - 1:]
+                literal = sum(~slot[i:n + i] * np.int8(1) for i in range(WINDOW))
+                templated = whole & (literal >= LEAST_LITERAL)
+                for hashed, wanted, has_slots in (
+                        (mix(_window_hashes(words)), whole, False),
+                        (mix(_window_hashes(form)), templated & (literal < WINDOW), True)):
+                    at = np.flatnonzero(wanted if shared is None else wanted & is_marked(hashed))
+                    if not len(at):
+                        continue
+                    slots = pa.nulls(len(at), pa.list_(pa.int64()))
+                    if has_slots:
+                        every = at[:, None] + np.arange(WINDOW)
+                        values = np.where(slot[every], words[every], 0).astype(np.uint64)
+                        slots = pa.ListArray.from_arrays(
+                            np.arange(len(at) + 1, dtype=np.int32) * WINDOW,
+                            values.view(np.int64).ravel())
+                    document_start = np.searchsorted(owner, owner[at])
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(block.rows.start, len(block))
+                         .take(pa.array(owner[at])),
+                         pa.array((at - document_start).astype(np.int64)), pa.array(templated[at]),
+                         pa.array(hashed[at].view(np.int64)), slots],
+                        names=["id", "pos", "templated", "hash", "slots"])
+
+    text = F.col(text_column).cast("string")
+    # By way of capitals, letters with two small forms become one.
+    picked = texts.select(F.col(id_column).alias("id"), text.alias("text"),
+                          F.lower(F.upper(text)).alias("lowered")).where("id IS NOT NULL")
     kind = picked.schema["id"].dataType.simpleString()
-    return picked.mapInArrow(run, f"id {kind}, pos BIGINT, hash BIGINT, slots ARRAY<BIGINT>")
+    return picked.mapInArrow(
+        run, f"id {kind}, pos BIGINT, templated BOOLEAN, hash BIGINT, slots ARRAY<BIGINT>")
 
 
 def _marked(windows: DataFrame) -> np.ndarray:
@@ -143,29 +171,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     """One row per document and benchmark item found in it.
 
     Columns: ``doc_id``, ``item_id``, ``share`` (of the item's windows that the
-    document contains) and ``altered`` (whether numbers, names or units
-    differ).  Null and empty texts, and rows without an id, match nothing;
-    repeated rows change nothing.  Items of fewer than eight words, or made
-    mostly of placeholders, cannot be told from chance and are not searched.
+    document contains; of those that can be templates, if that is more) and
+    ``altered`` (whether numbers, names or units differ).  Null and empty texts,
+    and rows without an id, match nothing; repeated rows change nothing.  Items
+    of fewer than eight words cannot be told from chance and are not searched;
+    those made mostly of placeholders are only found with their own values.
     """
     # Benchmarks are small beside a corpus; a written copy spares parsing them twice.
     items = _windows(benchmark, item_column, item_text_column, None).distinct().checkpoint()
-    sizes = items.groupBy("id").agg(F.countDistinct("pos").alias("windows"))
+    sizes = items.groupBy("id").agg(
+        F.countDistinct("pos").alias("windows"),
+        F.countDistinct(F.when(F.col("templated"), F.col("pos"))).alias("templates"))
     found = _windows(docs, id_column, text_column, _marked(items))
     pairs = (found.select(F.col("id").alias("doc_id"), F.col("pos").alias("doc_pos"), "hash",
                           F.col("slots").alias("doc_slots"))
              .join(items.withColumnRenamed("id", "item_id"), "hash"))
     replaced = F.expr("filter(arrays_zip(slots, doc_slots), s -> s.slots != 0)")
+    place = F.struct("pos", "templated")
     alignments = (
         pairs.groupBy("doc_id", "item_id", (F.col("doc_pos") - F.col("pos")).alias("shift"))
-        .agg(F.collect_set("pos").alias("places"),
+        .agg(F.collect_set(F.when(F.col("slots").isNull(), place)).alias("same"),
+             F.collect_set(F.when(F.col("slots").isNotNull(), place)).alias("alike"),
              F.array_distinct(F.flatten(F.collect_set(replaced))).alias("replaced"))
         # One value of the item never stands for two values of the document.
-        .where("size(array_distinct(replaced.slots)) = size(replaced)"))
+        .withColumn("consistent", F.expr("size(array_distinct(replaced.slots)) = size(replaced)"))
+        .withColumn("places", F.when(F.col("consistent"), F.array_union("same", "alike"))
+                    .otherwise(F.col("same")))
+        .where(F.size("places") > 0))
     return (alignments.groupBy("doc_id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
+            .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("found"),
                  F.max(F.expr("exists(replaced, s -> s.slots != s.doc_slots)")).alias("altered"))
             .join(sizes.withColumnRenamed("id", "item_id"), "item_id")
-            .withColumn("share", F.col("found") / F.col("windows"))
+            .withColumn("share", F.greatest(
+                F.size("found") / F.col("windows"),
+                F.try_divide(F.size(F.filter("found", lambda p: p["templated"])), "templates")))
             .where(F.col("share") >= least_share)
             .select("doc_id", "item_id", "share", "altered"))
