@@ -43,6 +43,16 @@ def test_capitals_make_no_difference(spark):
     assert found == {(0, 0): False, (1, 0): False, (2, 0): False}
 
 
+def test_a_conflict_only_costs_the_windows_that_hold_it(spark):
+    ending = (" Then a neighbour with 20 baskets came along the road and asked the old man "
+              "whether he could fill 8 of them before the evening bell rang")
+    item = "On the table lay 5 apples and 5 pears from the garden." + ending
+    other = item.replace("5 apples", "7 apples").replace("5 pears", "3 pears")
+    texts = [item.replace("5 pears", "6 pears"), other,
+             other.replace("20 baskets", "30 baskets").replace("fill 8", "fill 9")]
+    assert leaks(spark, texts, [item]) == {(0, 0): True, (1, 0): True, (2, 0): True}
+
+
 def test_half_of_the_windows_decide(spark):
     words = LONG.split()
     texts = [" ".join(words[:n]) for n in (40, 24, 23, 22)] + [" ".join(reversed(words))]

@@ -5,9 +5,10 @@ words are hashed and joined, which finds copies in any spelling of capitals.
 To find other numbers, units and names as well, both sides are also turned into
 templates, where numbers, units after a number, and capitalised words inside a
 sentence are typed placeholders.  Placeholders make unrelated texts look alike
-more often, so each alignment of an item with a document must also be
-consistent: wherever the item repeats a value, the document must repeat its
-replacement.
+more often, so windows with other values must also be consistent: wherever the
+item repeats a value, the document must repeat its replacement.  Windows that
+hold a value with two replacements do not count, unless all their values are
+the item's own.
 
 Documents only send windows whose hash is marked in a bit table of fixed size
 made from all benchmark windows, so the join sees few rows and the table that
@@ -188,15 +189,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
              .join(items.withColumnRenamed("id", "item_id"), "hash"))
     replaced = F.expr("filter(arrays_zip(slots, doc_slots), s -> s.slots != 0)")
     place = F.struct("pos", "templated")
+    own_values = F.col("slots").isNull() | (F.col("slots") == F.col("doc_slots"))
     alignments = (
         pairs.groupBy("doc_id", "item_id", (F.col("doc_pos") - F.col("pos")).alias("shift"))
-        .agg(F.collect_set(F.when(F.col("slots").isNull(), place)).alias("same"),
-             F.collect_set(F.when(F.col("slots").isNotNull(), place)).alias("alike"),
-             F.array_distinct(F.flatten(F.collect_set(replaced))).alias("replaced"))
-        # One value of the item never stands for two values of the document.
-        .withColumn("consistent", F.expr("size(array_distinct(replaced.slots)) = size(replaced)"))
-        .withColumn("places", F.when(F.col("consistent"), F.array_union("same", "alike"))
-                    .otherwise(F.col("same")))
+        .agg(F.collect_set(F.when(own_values, place)).alias("same"),
+             F.collect_set(F.when(~own_values, F.struct(place.alias("place"),
+                                                        replaced.alias("replaced")))).alias("alike"),
+             F.array_sort(F.array_distinct(F.flatten(F.collect_set(replaced)))).alias("replaced"))
+        # Values of the item that stand for two values of the document.
+        .withColumn("torn", F.expr("filter(replaced, (s, i) -> "
+                                   "get(replaced, i - 1).slots <=> s.slots).slots"))
+        .withColumn("places", F.array_union("same", F.expr(
+            "filter(alike, w -> NOT arrays_overlap(w.replaced.slots, torn)).place")))
         .where(F.size("places") > 0))
     return (alignments.groupBy("doc_id", "item_id")
             .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("found"),
