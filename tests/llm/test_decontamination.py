@@ -55,9 +55,24 @@ def test_a_conflict_only_costs_the_windows_that_hold_it(spark):
 
 def test_half_of_the_windows_decide(spark):
     words = LONG.split()
-    texts = [" ".join(words[:n]) for n in (40, 24, 23, 22)] + [" ".join(reversed(words))]
-    # 33 windows in all; 24 words hold 17 of them.
-    assert set(leaks(spark, texts, [LONG])) == {(0, 0), (1, 0)}
+    # Two quotes of twelve words hold ten of an item's windows: half of 20, but not of 21.
+    texts = [" ".join([*words[:12], "and", *words[12:24]]), " ".join(reversed(words))]
+    assert set(leaks(spark, texts, [" ".join(words[:27]), " ".join(words[:28])])) == {(0, 0)}
+
+
+def test_long_quotes_count_whatever_their_share(spark):
+    words = LONG.split()
+    texts = [" ".join(words[:n]) for n in (40, 24, 23, 22)]
+    texts += [f"{filler(5)} {' '.join(words[20:n])} {filler(6)}" for n in (33, 32)]
+    assert set(leaks(spark, texts, [LONG])) == {(i, 0) for i in range(5)}
+
+
+def test_one_changed_word_does_not_hide_a_short_item(spark):
+    for size in (15, 22, 23):
+        words = LONG.split()[:size]
+        texts = [" ".join([*words[:i], "changed", *words[i + 1:]]) for i in range(size)]
+        texts.append(" ".join(["changed" if i % 4 == 3 else w for i, w in enumerate(words)]))
+        assert set(leaks(spark, texts, [" ".join(words)])) == {(i, 0) for i in range(size)}
 
 
 def test_tables_of_numbers_are_no_question(spark):

@@ -10,6 +10,11 @@ item repeats a value, the document must repeat its replacement.  Windows that
 hold a value with two replacements do not count, unless all their values are
 the item's own.
 
+A document is reported when it holds half of an item's windows, or a long quote
+word for word, however small a part of the item that is.  In a short item one
+changed word can break most windows, so those are also joined with each of their
+words left out.
+
 Documents only send windows whose hash is marked in a bit table of fixed size
 made from all benchmark windows, so the join sees few rows and the table that
 tasks hold does not grow with the benchmark.
@@ -18,6 +23,7 @@ tasks hold does not grow with the benchmark.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +34,9 @@ from tripflow.llm.text_blocks import TextBlock, mix, text_blocks
 
 WINDOW = 8
 LEAST_LITERAL = 4        # words of a template window that are no placeholders
-LEAST_SHARE = 0.5        # of an item's windows that a document must contain
+LEAST_SHARE = 0.5        # of an item's windows that a document must contain, or else
+QUOTE = 13               # words of the item in a row
+SHORT = 3 * WINDOW - 1   # from so many words on, half of the windows outlive a changed word
 TABLE_BITS = 26
 WHOLE = 1 << 62          # bytes; more than any block has
 
@@ -39,6 +47,7 @@ UNITS = ("mm cm m km in ft yd mi inches feet yards miles metres meters kilometre
          "dollars cents euros usd eur gbp").split()
 NUMBER, UNIT, NAME = mix(np.array([11, 12, 13], dtype=np.uint64))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_WEIGHTS = [np.uint64(pow(int(_STEP), WINDOW - 1 - i, 1 << 64)) for i in range(WINDOW)]
 
 _PART_OF_WORD = np.zeros(256, dtype=bool)
 _PART_OF_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -98,13 +107,15 @@ def _window_hashes(words: np.ndarray) -> np.ndarray:
 
 def _windows(texts: DataFrame, id_column: str, text_column: str,
              marked: np.ndarray | None) -> DataFrame:
-    """Windows of all texts: ``id``, ``pos``, ``templated``, ``hash`` and ``slots``.
+    """Windows of all texts: ``id``, ``pos``, ``templated``, ``complete``, ``hash`` and ``slots``.
 
-    A window is listed as it stands, with null ``slots``, and once more as a
-    template if it has placeholders and enough other words.  Then ``slots`` has
-    a number for each word: 0 for a literal one, else the hash of what the
+    A window is listed as it stands (``complete``), and once more as a template
+    if it has placeholders and enough other words.  Then ``slots``, else null,
+    has a number for each word: 0 for a literal one, else the hash of what the
     placeholder stands for.  ``templated`` tells whether other values can be
-    found at this position.  With ``marked``, only windows whose bit is set there.
+    found at this position.  Windows with one word left out follow.  With
+    ``marked``, only windows whose bit is set there; without, only short texts
+    have windows with a word left out.
     """
     shared = None if marked is None else texts.sparkSession.sparkContext.broadcast(marked)
 
@@ -125,9 +136,17 @@ def _windows(texts: DataFrame, id_column: str, text_column: str,
                 whole = owner[:n] == owner[WINDOW - 1:]
                 literal = sum(~slot[i:n + i] * np.int8(1) for i in range(WINDOW))
                 templated = whole & (literal >= LEAST_LITERAL)
-                for hashed, wanted, has_slots in (
-                        (mix(_window_hashes(words)), whole, False),
-                        (mix(_window_hashes(form)), templated & (literal < WINDOW), True)):
+                brief = whole
+                if shared is None:
+                    brief = whole & (np.bincount(owner)[owner[:n]] < SHORT)
+                plain = _window_hashes(words)
+                forms = chain(
+                    [(plain, whole, True, False),
+                     (_window_hashes(form), templated & (literal < WINDOW), False, True)],
+                    ((plain - words[i:n + i] * _WEIGHTS[i], brief, False, False)
+                     for i in range(WINDOW)))
+                for hashed, wanted, complete, has_slots in forms:
+                    hashed = mix(hashed)
                     at = np.flatnonzero(wanted if shared is None else wanted & is_marked(hashed))
                     if not len(at):
                         continue
@@ -143,8 +162,9 @@ def _windows(texts: DataFrame, id_column: str, text_column: str,
                         [batch.column(0).slice(block.rows.start, len(block))
                          .take(pa.array(owner[at])),
                          pa.array((at - document_start).astype(np.int64)), pa.array(templated[at]),
+                         pa.array(np.full(len(at), complete)),
                          pa.array(hashed[at].view(np.int64)), slots],
-                        names=["id", "pos", "templated", "hash", "slots"])
+                        names=["id", "pos", "templated", "complete", "hash", "slots"])
 
     text = F.col(text_column).cast("string")
     # By way of capitals, letters with two small forms become one.
@@ -152,7 +172,8 @@ def _windows(texts: DataFrame, id_column: str, text_column: str,
                           F.lower(F.upper(text)).alias("lowered")).where("id IS NOT NULL")
     kind = picked.schema["id"].dataType.simpleString()
     return picked.mapInArrow(
-        run, f"id {kind}, pos BIGINT, templated BOOLEAN, hash BIGINT, slots ARRAY<BIGINT>")
+        run, f"id {kind}, pos BIGINT, templated BOOLEAN, complete BOOLEAN, hash BIGINT, "
+             "slots ARRAY<BIGINT>")
 
 
 def _marked(windows: DataFrame) -> np.ndarray:
@@ -173,7 +194,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     Columns: ``doc_id``, ``item_id``, ``share`` (of the item's windows that the
     document contains; of those that can be templates, if that is more) and
-    ``altered`` (whether numbers, names or units differ).  Null and empty texts,
+    ``altered`` (whether numbers, names or units differ).  The share is below
+    ``least_share`` where only a quote of ``QUOTE`` words was found.  Null and empty texts,
     and rows without an id, match nothing; repeated rows change nothing.  Items
     of fewer than eight words cannot be told from chance and are not searched;
     those made mostly of placeholders are only found with their own values.
@@ -189,10 +211,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
              .join(items.withColumnRenamed("id", "item_id"), "hash"))
     replaced = F.expr("filter(arrays_zip(slots, doc_slots), s -> s.slots != 0)")
     place = F.struct("pos", "templated")
+    more = QUOTE - WINDOW
     own_values = F.col("slots").isNull() | (F.col("slots") == F.col("doc_slots"))
     alignments = (
         pairs.groupBy("doc_id", "item_id", (F.col("doc_pos") - F.col("pos")).alias("shift"))
-        .agg(F.collect_set(F.when(own_values, place)).alias("same"),
+        .agg(F.array_sort(F.collect_set(F.when(F.col("complete"), F.col("pos")))).alias("verbatim"),
+             F.collect_set(F.when(own_values, place)).alias("same"),
              F.collect_set(F.when(~own_values, F.struct(place.alias("place"),
                                                         replaced.alias("replaced")))).alias("alike"),
              F.array_sort(F.array_distinct(F.flatten(F.collect_set(replaced)))).alias("replaced"))
@@ -201,13 +225,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                                    "get(replaced, i - 1).slots <=> s.slots).slots"))
         .withColumn("places", F.array_union("same", F.expr(
             "filter(alike, w -> NOT arrays_overlap(w.replaced.slots, torn)).place")))
+        .withColumn("quoted", F.expr(f"exists(transform(verbatim, (p, i) -> get(verbatim, i - {more})"
+                                     f" <=> p - {more}), q -> q)"))
         .where(F.size("places") > 0))
     return (alignments.groupBy("doc_id", "item_id")
             .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("found"),
+                 F.max("quoted").alias("quoted"),
                  F.max(F.expr("exists(replaced, s -> s.slots != s.doc_slots)")).alias("altered"))
             .join(sizes.withColumnRenamed("id", "item_id"), "item_id")
             .withColumn("share", F.greatest(
                 F.size("found") / F.col("windows"),
                 F.try_divide(F.size(F.filter("found", lambda p: p["templated"])), "templates")))
-            .where(F.col("share") >= least_share)
+            .where((F.col("share") >= least_share) | F.col("quoted"))
             .select("doc_id", "item_id", "share", "altered"))
