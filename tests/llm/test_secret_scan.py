@@ -73,6 +73,22 @@ def test_keys_are_confirmed_by_their_lengths():
     assert found(base64.b64encode(ssh_key()[:-9]).decode(), "ssh") == []
 
 
+def test_keys_in_json_and_yaml():
+    for size in (62, 63, 64):
+        text = base64.b64encode(rsa_key(2, size)).decode()
+        lines = [text[i:i + 64] for i in range(0, len(text), 64)]
+        for gap in ("\\n", "\\r\\n", "\\\\n", "\n    ", "\r\n\t", "\\n  "):
+            shown = gap.join(lines)
+            for after in (gap + "-----END", gap + "and more", '"'):
+                assert found(f"-----BEGIN PRIVATE KEY-----{gap}{shown}{after}", "der") == [shown]
+    # Other long lines just before a key do not hide it.
+    for other in ("x" * 64, "M" * 64, base64.b64encode(b"0\x82\1\0\2" + b"x" * 43).decode()):
+        assert found(f"{other}\n  {shown}", "der") == [shown]
+    text = base64.b64encode(ssh_key()).decode()
+    shown = "\\n".join(text[i:i + 70] for i in range(0, len(text), 70))
+    assert found(f'"\\n{shown}\\n"', "ssh") == [shown]
+
+
 def test_tokens_are_confirmed_by_their_header():
     good = token({"alg": "HS256", "typ": "JWT"})
     assert found(f"Bearer {good}, ok", "token") == [good]

@@ -32,7 +32,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     r"""([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}+")
-BASE64_RUN = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}+(?:\r?\n[A-Za-z0-9+/]++)*+={0,2}")
+# A key starts with a DER sequence (0x30) or the OpenSSH magic word.  Line breaks may be escaped, as
+# in JSON, and lines indented, as in YAML.
+KEY_LINE = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?=M|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{40,}+")
+MORE_LINES = re.compile(r"(?:(?:\r?\n|(?:\\++r)?\\++n)(?:[ \t]|\\++t)*+[A-Za-z0-9+/]++)*+={0,2}")
+LINE = re.compile(r"(?:\\++[nrt]|[ \t\r\n])*+([A-Za-z0-9+/]++)")
 HEX_RUN = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{80,}+")
 TOKEN_RUN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{12,}+)\.([A-Za-z0-9_-]{2,}+)"
                        r"\.([A-Za-z0-9_-]*+)")
@@ -107,6 +111,13 @@ def ssh_private_key(data: bytes) -> int:
         return 0
 
 
+def _may_be_key(data: bytes) -> bool:
+    """Whether the first bytes allow a key, to spare decoding long other data from each line."""
+    width = data[1] & 0x7F if data[1] >= 0x80 else 0
+    return data.startswith(SSH_MAGIC) or (data[0] == SEQUENCE and width <= 4
+                                          and data[2 + width] == INTEGER)
+
+
 def _key_kind(data: bytes) -> tuple[str, int]:
     if length := der_private_key(data):
         return "der", length
@@ -123,22 +134,25 @@ def _json_object(part: str) -> dict:
 
 def confirmed_spans(text: str) -> Iterator[tuple[str, int, int]]:
     """Keys and tokens whose decoded structure holds."""
-    for match in BASE64_RUN.finditer(text):
-        run = match[0]
-        # A key starts with a DER sequence (0x30) or the OpenSSH magic word.
-        if not run.startswith(("M", "b3BlbnNzaC1rZXkt")):
+    end = 0
+    while match := KEY_LINE.search(text, end):
+        end = match.end()
+        if not _may_be_key(base64.b64decode(match[0][:40])):
             continue
-        plain = re.sub(r"[\r\n=]", "", run)
+        run_end = MORE_LINES.match(text, end).end()
+        lines = list(LINE.finditer(text, match.start(), run_end))
+        plain = "".join(line[1] for line in lines)
         data = base64.b64decode(plain[:len(plain) // 4 * 4]
                                 + (plain[len(plain) // 4 * 4:] + "==")[:4] * (len(plain) % 4 > 1))
         kind, length = _key_kind(data)
         if length:
             left = -(-length * 4 // 3)   # base64 characters that hold the key
-            end = match.start()
-            while left:
-                left -= text[end] not in "\r\n"
-                end += 1
-            while length % 3 and end < match.end() and text[end] == "=":
+            for line in lines:
+                end = line.start(1) + min(left, len(line[1]))
+                left -= len(line[1])
+                if left <= 0:
+                    break
+            while length % 3 and end < run_end and text[end] == "=":
                 end += 1
             yield kind, match.start(), end
     for match in HEX_RUN.finditer(text):
