@@ -105,23 +105,32 @@ def _leg_struct() -> Column:
     return F.struct(*[F.col(c) for c in LEG_ORDER])
 
 
+def _histories(legs: DataFrame, *keys: str) -> DataFrame:
+    return legs.groupBy(*keys).agg(F.array_sort(F.collect_list(_leg_struct())).alias("legs"))
+
+
 def passenger_leg_history(legs: DataFrame) -> DataFrame:
     """All clean legs of each passenger as one ordered list of (date, trip, origin, destination).
 
     The list is the result itself, so each passenger's legs end in one row.
     """
-    return (legs.groupBy("passenger_id")
-            .agg(F.array_sort(F.collect_list(_leg_struct())).alias("legs")))
+    return _histories(legs, "passenger_id")
+
+
+def _without_repeats(stops: Column) -> Column:
+    """The stops that differ from the one just before them, null being equal to null."""
+    return F.filter(stops, lambda x, i: (i == 0) | ~x.eqNullSafe(F.get(stops, i - 1)))
+
+
+def _paths(legs: DataFrame, *keys: str) -> DataFrame:
+    stops = F.flatten(F.transform(F.col("legs"), lambda l: F.array(l["origin"], l["destination"])))
+    return (_histories(legs, *keys).select(*keys, stops.alias("stops"))
+            .select(*keys, _without_repeats(F.col("stops")).alias("path")))
 
 
 def travel_paths(legs: DataFrame) -> DataFrame:
     """Each passenger's path of countries with adjacent repeats removed (nulls are entries)."""
-    hist = passenger_leg_history(legs)
-    stops = F.flatten(F.transform(F.col("legs"), lambda l: F.array(l["origin"], l["destination"])))
-    with_stops = hist.select("passenger_id", stops.alias("stops"))
-    path = F.filter(F.col("stops"),
-                    lambda x, i: (i == 0) | ~x.eqNullSafe(F.get(F.col("stops"), i - 1)))
-    return with_stops.select("passenger_id", path.alias("path"))
+    return _paths(legs, "passenger_id")
 
 
 def _chunk_summaries(legs: DataFrame, home: str) -> DataFrame:
@@ -295,30 +304,61 @@ def home_return_days(legs: DataFrame, home: str = HOME) -> DataFrame:
     """Days from leaving home to the next return: (days, absences, passengers).
 
     A departure that is followed by another departure has no logged return and
-    is left out, as are legs that neither leave home nor reach it.
+    is left out, as are legs that neither leave home nor reach it.  Moves are
+    ordered within each passenger-day; between days only one small row each is.
     """
     leaves, returns = is_home("origin", home), is_home("destination", home)
-    in_order = Window.partitionBy("passenger_id").orderBy(*LEG_ORDER)
-    moves = legs.where(leaves != returns).select(
-        "passenger_id", leaves.alias("leaves"), "teleport_date",
-        F.lead(leaves).over(in_order).alias("next_leaves"),
-        F.lead("teleport_date").over(in_order).alias("back"))
-    return (moves.where(F.col("leaves") & ~F.col("next_leaves"))
-            .groupBy(F.datediff("back", "teleport_date").cast("bigint").alias("days"))
-            .agg(F.count(F.lit(1)).alias("absences"),
+    in_day = Window.partitionBy("passenger_id", "teleport_date") \
+        .orderBy("teleport_id", "origin", "destination")
+    move = F.struct("teleport_id", "origin", "destination", "leaves")
+    days = (legs.where(leaves != returns).withColumn("leaves", leaves)
+            .withColumn("next_leaves", F.lead("leaves").over(in_day))
+            .groupBy("passenger_id", "teleport_date")
+            .agg(F.count_if(F.col("leaves") & ~F.col("next_leaves")).alias("same_day"),
+                 F.min(move)["leaves"].alias("first_leaves"),
+                 F.max(move)["leaves"].alias("last_leaves")))
+    by_day = Window.partitionBy("passenger_id").orderBy("teleport_date")
+    later = F.col("last_leaves") & ~F.lead("first_leaves").over(by_day)
+    counted = days.select(
+        "passenger_id", "same_day", F.when(later, 1).otherwise(0).cast("bigint").alias("later"),
+        F.datediff(F.lead("teleport_date").over(by_day), "teleport_date").alias("gap"))
+    absences = counted.select("passenger_id", F.explode(F.array(
+        F.struct(F.lit(0).alias("days"), F.col("same_day").alias("n")),
+        F.struct(F.col("gap").alias("days"), F.col("later").alias("n")))).alias("absence"))
+    return (absences.where("absence.n > 0")
+            .groupBy(F.col("absence.days").cast("bigint").alias("days"))
+            .agg(F.sum("absence.n").alias("absences"),
                  F.count_distinct("passenger_id").alias("passengers")))
 
 
 def tours_outside_home(legs: DataFrame, home: str = HOME) -> DataFrame:
-    """Every sequence of countries between two stays at home: (tour, times, passengers)."""
-    paths = travel_paths(legs).withColumn("at_home", F.concat(
+    """Every sequence of countries between two stays at home: (tour, times, passengers).
+
+    The path of each passenger-day is cut at its stays at home.  Stretches
+    between two of them are whole tours; only a day's open ends are joined
+    with those of the days around it, so no row holds more than a day or a tour.
+    """
+    days = _paths(legs, "passenger_id", "teleport_date").withColumn("at_home", F.concat(
         F.array(F.lit(-1)),
         F.expr("filter(transform(path, (stop, i) -> IF(coalesce(lower(stop) = "
                f"'{home.lower()}', false), i, -1)), i -> i >= 0)"),
         F.array(F.size("path"))))
-    tours = paths.select("passenger_id", F.explode(F.expr(
-        "transform(sequence(1, size(at_home) - 1), k -> "
-        "slice(path, at_home[k - 1] + 2, at_home[k] - at_home[k - 1] - 1))")).alias("tour"))
+    stretches = days.select(
+        "passenger_id", "teleport_date", (F.size("at_home") - 2).alias("stays"),
+        F.posexplode(F.expr(
+            "transform(sequence(1, size(at_home) - 1), k -> "
+            "slice(path, at_home[k - 1] + 2, at_home[k] - at_home[k - 1] - 1))")).alias("k", "tour"))
+    is_open = (F.col("k") == 0) | (F.col("k") == F.col("stays"))
+    # The last stretch of a day with a stay at home begins a tour, the first of any day goes on.
+    in_order = Window.partitionBy("passenger_id").orderBy("teleport_date", "k") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = (stretches.where(is_open)
+              .withColumn("number", F.count_if(F.col("k") > 0).over(in_order))
+              .where(F.size("tour") > 0).groupBy("passenger_id", "number")
+              .agg(F.array_sort(F.collect_list(F.struct("teleport_date", "k", "tour"))).alias("parts"))
+              .select("passenger_id", F.flatten("parts.tour").alias("stops"))
+              .select("passenger_id", _without_repeats(F.col("stops")).alias("tour")))
+    tours = stretches.where(~is_open).select("passenger_id", "tour").union(joined)
     return (tours.where(F.size("tour") > 0).groupBy("tour")
             .agg(F.count(F.lit(1)).alias("times"),
                  F.count_distinct("passenger_id").alias("passengers")))
