@@ -2,9 +2,10 @@
 
 Lines are compared by a key: outer blanks stripped, A-Z lower-cased, hashed to
 64 bits.  The (key, document, position) triples are range-partitioned in that
-order, so a key that a third of all documents share is spread over many tasks,
-and each sorted partition streams past once to flag every document's first use
-of a key.  What comes back per document is a bitmap of the lines to keep, one
+order, so a key that a third of all documents share is spread over many tasks.
+Two aggregations then find each document's first use of a key, and how many
+documents use it and which is the first; keys of enough documents are joined
+back to their lines.  What comes back per document is a bitmap of the lines to keep, one
 bit per line, never text; the texts are only read again to apply it.
 """
 
