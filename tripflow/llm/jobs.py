@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import (bpe, decontamination, language_id, language_model, line_dedup, quality,
-                          secret_scan, shingle_join, toxicity)
+from tripflow.llm import (bpe, decontamination, language_id, language_model, lexical_search,
+                          line_dedup, quality, secret_scan, shingle_join, toxicity)
 from tripflow.llm.scoring import score_documents
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -117,3 +117,9 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose five-word shingles are at least three quarters the same."""
     return shingle_join.linked_groups(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their terms."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "documents"),
+                                         _table(spark, tables_dir, "benchmark"))
