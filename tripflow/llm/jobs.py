@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm import (bpe, decontamination, language_id, language_model, lexical_search,
-                          line_dedup, quality, secret_scan, shingle_join, toxicity)
+                          line_dedup, quality, secret_scan, shingle_join, source_mix, toxicity)
 from tripflow.llm.scoring import score_documents
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -123,3 +123,21 @@ def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best by their terms."""
     return lexical_search.rank_documents(_table(spark, tables_dir, "documents"),
                                          _table(spark, tables_dir, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix all sources by weights of 3, 1 and 2 in turn into half as many words again as there are.
+
+    Returns per document how many of its words the mix takes, beside its size,
+    its source's size and its source's target.
+    """
+    sized = source_mix.measure(_table(spark, tables_dir, "documents"))
+    weights = {name: (3, 1, 2)[i % 3] for i, name in enumerate(source_mix.source_sizes(sized))}
+    mix, plan = source_mix.mix_sources(sized, weights, share=1.5, most=2)
+    taken = mix.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    sources = spark.createDataFrame([(s.name, s.size, s.target) for s in plan],
+                                    "of STRING, source_size BIGINT, target DOUBLE")
+    return (sized.join(taken, "doc_id", "left")
+            .join(sources, F.col("source").eqNullSafe(F.col("of")))
+            .select("doc_id", "size", "source_size", "target",
+                    F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")))

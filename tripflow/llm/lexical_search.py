@@ -52,14 +52,20 @@ def _gain(times: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 
 class _Documents:
-    """Terms of a block's documents with their counts, and the signature over them."""
+    """Terms of a block's documents with their counts, and the signature over them.
 
-    def __init__(self, hashed: np.ndarray, edges: np.ndarray, corpus: tuple[int, int]):
+    ``vocabulary`` holds the terms that may be asked for.
+    """
+
+    def __init__(self, hashed: np.ndarray, edges: np.ndarray, corpus: tuple[int, int],
+                 vocabulary: np.ndarray):
         n_docs, n_terms = corpus
         self.sizes = np.diff(edges)
         # Exact also where the product passes 64 bits.
         self.length = np.array([50 + 50 * int(n) * n_docs // n_terms for n in self.sizes], np.int64)
         self.distinct, number = np.unique(hashed, return_inverse=True)
+        self.place = np.minimum(np.searchsorted(self.distinct, vocabulary), len(self.distinct) - 1)
+        self.place[self.distinct[self.place] != vocabulary] = -1
         owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.keys, self.times = np.unique(owner * len(self.distinct) + number, return_counts=True)
         self.owner, number = np.divmod(self.keys, len(self.distinct))
@@ -86,10 +92,9 @@ class _Documents:
         return np.unpackbits(self.slices[one] & self.slices[other], axis=1, count=len(self.sizes))
 
     def counts(self, docs: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        """Exact occurrences, a row for each document."""
-        at = np.minimum(np.searchsorted(self.distinct, terms), len(self.distinct) - 1)
-        there = np.flatnonzero(self.distinct[at] == terms)
-        wanted = docs[:, None] * len(self.distinct) + at[None, there]
+        """Exact occurrences of vocabulary terms, a row for each document."""
+        there = np.flatnonzero(self.place[terms] >= 0)
+        wanted = docs[:, None] * len(self.distinct) + self.place[terms[there]]
         row = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         out = np.zeros((len(docs), len(terms)), np.int64)
         out[:, there] = np.where(self.keys[row] == wanted, self.times[row], 0)
@@ -109,7 +114,7 @@ class Queries:
     def _merge(self, found: list, item: int, docs: np.ndarray, block: _Documents,
                ids: np.ndarray) -> None:
         terms = self.items[item]
-        gains = _gain(block.counts(docs, self.vocabulary[terms]), block.length[docs, None])
+        gains = _gain(block.counts(docs, terms), block.length[docs, None])
         score = np.append(found[item][0], gains @ self.weights[terms])
         ids = np.append(found[item][1], ids[docs])
         first = np.lexsort((ids, -score))[:self.best]
@@ -120,7 +125,7 @@ class Queries:
         """Let a block's documents into ``found``, the best scores and ids of each query."""
         if not len(hashed):
             return
-        block = _Documents(hashed, edges, self.corpus)
+        block = _Documents(hashed, edges, self.corpus, self.vocabulary)
         reach = [_gain(np.int64(most), block.length) for most in (1, 3)] + [
             _gain(np.maximum(block.most, 1), block.length)]
         steps = [reach[0], np.maximum(reach[1] - reach[0], 0), np.maximum(reach[2] - reach[1], 0)]
@@ -128,17 +133,23 @@ class Queries:
         for item, terms in enumerate(self.items):
             bound = sum(step * (self.weights[terms] @ there[terms])
                         for step, there in zip(steps, holding))
-            # The most promising first: their exact scores exclude most of the others.
-            order = np.argsort(-bound, kind="stable")
-            for docs in (order[:self.best], order[self.best:]):
-                score, held = found[item]
-                if len(score) < self.best:
-                    docs = docs[bound[docs] > 0]
-                else:
-                    docs = docs[(bound[docs] > score[-1])
-                                | ((bound[docs] == score[-1]) & (ids[docs] < held[-1]))]
-                if len(docs):
-                    self._merge(found, item, docs, block, ids)
+            docs = self._open(found[item], bound, ids, np.arange(len(ids)))
+            if len(docs) > self.best:
+                # The most promising first: their exact scores exclude most of the others.
+                docs = docs[np.argpartition(-bound[docs], self.best)]
+                self._merge(found, item, docs[:self.best], block, ids)
+                docs = self._open(found[item], bound, ids, docs[self.best:])
+            if len(docs):
+                self._merge(found, item, docs, block, ids)
+
+    def _open(self, held: tuple[np.ndarray, np.ndarray], bound: np.ndarray, ids: np.ndarray,
+              docs: np.ndarray) -> np.ndarray:
+        """Those of ``docs`` that may still enter the best."""
+        score, owner = held
+        if len(score) < self.best:
+            return docs[bound[docs] > 0]
+        docs = docs[bound[docs] >= score[-1]]
+        return docs[(bound[docs] > score[-1]) | (ids[docs] < owner[-1])]
 
 
 def _blocks(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
