@@ -4,10 +4,10 @@ A trip with ``n`` rows has ``n(n-1)/2`` pairs of rows.  Instead of
 materialising them, each trip is first reduced to its distinct
 passengers with their multiplicity ``m`` (a passenger listed twice has
 ``m = 2``).  A pair of different passengers p < q on the trip then stands
-for ``m_p * m_q`` row pairs and a self-pair for ``m_p(m_p-1)/2``.  The legs
-are shuffled once by trip key; the multiplicity count and each trip's
-sorted passenger list are built inside those partitions without another
-exchange, pairs are expanded from the list, and the per-pair sums combine
+for ``m_p * m_q`` row pairs and a self-pair for ``m_p(m_p-1)/2``.  A large trip's
+passengers are dealt into blocks, as many as its size asks for, and every two
+blocks meet in a place of their own; the legs are shuffled once, to those places.
+No task or row ever holds a whole large trip, and the per-pair sums combine
 map-side before the last shuffle on the pair.
 """
 
@@ -131,8 +131,10 @@ WHERE d.dates > 1 OR r.routes > 1
 """
 
 
-# Passengers of a trip that are paired with those of another block in one row.
+# Rows of a trip that make up a block of its passengers, on average.
 BLOCK = 256
+# Large trips whose sizes are handed to every task; more are joined like any table.
+LISTED_TRIPS = 100_000
 
 
 def trip_multiplicities(legs: DataFrame, trip: list[str]) -> DataFrame:
@@ -145,37 +147,55 @@ def trip_multiplicities(legs: DataFrame, trip: list[str]) -> DataFrame:
             .groupBy(*trip, "passenger_id").agg(F.count(F.lit(1)).alias("m")))
 
 
+def _with_blocks(legs: DataFrame, trip: list[str]) -> DataFrame:
+    """(trip..., passenger_id, blocks): into how many blocks each leg's trip is dealt."""
+    sizes = (legs.groupBy(*trip).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > BLOCK)
+             .select(*trip, F.ceil(F.col("rows") / BLOCK).cast("int").alias("blocks")))
+    listed = sizes.limit(LISTED_TRIPS + 1).collect()
+    if not listed:
+        return legs.select(*trip, "passenger_id", F.lit(1).alias("blocks"))
+    if len(listed) <= LISTED_TRIPS:
+        sizes = F.broadcast(legs.sparkSession.createDataFrame(listed, sizes.schema))
+    return legs.select(*trip, "passenger_id").join(sizes, trip, "left") \
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+
+
 def pair_weights(legs: DataFrame, trip: list[str] | None = None) -> DataFrame:
     """(trip..., passenger_id_1, passenger_id_2, weight): row pairs per passenger pair per trip.
 
     ``passenger_id_1 <= passenger_id_2``; a passenger listed ``m`` times
     pairs with itself ``m(m-1)/2`` times.  Only pairs with weight > 0 are
-    kept.  Each trip's distinct passengers are gathered inside the trip
-    partitioning, sorted and cut into blocks.  Every two blocks of a trip, and
-    every block with itself, form one row; these rows are dealt out anew, so
-    the pairs of a very large trip are made by many tasks.
+    kept.  A trip of at most ``BLOCK`` rows is one block.  In a larger one each
+    passenger belongs to a block by the hash of its id, and goes to every place
+    where that block meets another or itself.
     """
     trip = trip or ["teleport_id"]
-    members = (trip_multiplicities(legs, trip).groupBy(*trip)
-               .agg(F.array_sort(F.collect_list(F.struct("passenger_id", "m"))).alias("ps")))
-    blocks = members.select(*trip, F.expr(
-        f"transform(sequence(0, (size(ps) - 1) div {BLOCK}), "
-        f"i -> slice(ps, i * {BLOCK} + 1, {BLOCK}))").alias("blocks"))
-    lefts = blocks.select(*trip, "blocks", F.posexplode("blocks").alias("i", "left"))
-    meetings = lefts.select(*trip, "i", "left", F.posexplode(
-        F.slice("blocks", F.col("i") + 1, F.size("blocks"))).alias("ahead", "right")) \
-        .repartition(*trip, "i", "ahead")
-    firsts = meetings.select(*trip, "ahead", "right", F.posexplode("left").alias("at", "a"))
+    place = [*trip, "low", "high"]
+    dealt = _with_blocks(legs, trip).withColumn(
+        "own", F.pmod(F.xxhash64("passenger_id"), F.col("blocks")).cast("int"))
+    meeting = dealt.select(*trip, "passenger_id", "own", F.explode(
+        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    members = (meeting.select(*trip, F.least("own", "other").alias("low"),
+                              F.greatest("own", "other").alias("high"), "own", "passenger_id")
+               .repartition(*place).groupBy(*place, "own", "passenger_id")
+               .agg(F.count(F.lit(1)).alias("m")))
+    # Two blocks at most meet in one place.
+    member, alone = F.struct("passenger_id", "m"), F.col("low") == F.col("high")
+    met = members.groupBy(*place).agg(
+        F.collect_list(F.when(F.col("own") == F.col("low"), member)).alias("left"),
+        F.collect_list(F.when(~alone & (F.col("own") == F.col("high")), member)).alias("right"))
+    firsts = met.select(*trip, alone.alias("alone"), F.when(alone, F.col("left")).otherwise(
+        F.col("right")).alias("right"), F.posexplode("left").alias("at", "a"))
     # Within one block a passenger meets itself and those after it.
-    seconds = firsts.select(*trip, "a", F.explode(
-        F.when(F.col("ahead") > 0, F.col("right"))
-        .otherwise(F.slice("right", F.col("at") + 1, F.size("right")))).alias("b"))
-    same = F.col("a.passenger_id") == F.col("b.passenger_id")
-    weight = F.when(same, F.col("a.m") * (F.col("a.m") - 1) / 2) \
+    pairs = firsts.select(*trip, "a", F.explode(F.when(
+        F.col("alone"), F.slice("right", F.col("at") + 1, F.size("right")))
+        .otherwise(F.col("right"))).alias("b"))
+    one, other = F.col("a.passenger_id"), F.col("b.passenger_id")
+    weight = F.when(one == other, F.col("a.m") * (F.col("a.m") - 1) / 2) \
         .otherwise(F.col("a.m") * F.col("b.m"))
-    return (seconds.select(*trip, F.col("a.passenger_id").alias("passenger_id_1"),
-                           F.col("b.passenger_id").alias("passenger_id_2"),
-                           weight.cast("bigint").alias("weight"))
+    return (pairs.select(*trip, F.least(one, other).alias("passenger_id_1"),
+                         F.greatest(one, other).alias("passenger_id_2"),
+                         weight.cast("bigint").alias("weight"))
             .where(F.col("weight") > 0))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import cleaning, feed, pseudonyms, trips
+from tripflow.operators import cleaning, contacts, feed, pseudonyms, trips
 from tripflow.session import work_dir
 from tripflow.sources import read_current, tables, write_version
 from tripflow.sources.csv import TELEPORT_FIELDS, landed_lines
@@ -131,3 +131,8 @@ def pseudonymise_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.join(countries, F.col("passenger_id").eqNullSafe(F.col("id")), "left").select(
         "passenger_id", "name_rows", "legs",
         F.coalesce("countries", F.lit(0).cast("bigint")).alias("countries"))
+
+
+def trace_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone reached since 1997 from the traveller with the greatest id."""
+    return contacts.trace_contacts(cleaning.clean_teleports(tables.teleports(spark, tables_dir)))
