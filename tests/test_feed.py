@@ -134,3 +134,6 @@ def test_monthly_report_with_feed_resumes_without_double_counting(spark, lines,
     grown = base.unionByName(legs(spark, [(3, 44, "a", "b", "2002-12-01")]))
     assert feed.update_monthly_state(grown, lines, resumed) == 1
     assert sorted_rows(feed.monthly_report_from_state(spark, resumed)) == [*expected, (12, 1)]
+    moved = grown.where("teleport_id != 44").unionByName(legs(spark, [(3, 44, "a", "b", "2002-05-01")]))
+    assert feed.update_monthly_state(moved, lines, resumed) == 1
+    assert sorted_rows(feed.monthly_report_from_state(spark, resumed)) == [(5, 1), *expected]

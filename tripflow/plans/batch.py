@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tripflow.operators import (calendar, cleaning, feed, frequency, graph, pairs, paths,
+from tripflow.operators import (calendar, cleaning, feed, frequency, graph, names, pairs, paths,
                                 pseudonyms, routes, sketches, trips)
 from tripflow.sources import tables
 
@@ -333,3 +333,9 @@ def oversized_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anonymity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.crowd_sizes(_legs(spark, tables_dir))
+
+
+def feed_names_at_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return names.names_at_landing(tables.teleport_lines(spark, tables_dir),
+                                  tables.passenger_lines(spark, tables_dir),
+                                  tables.passengers(spark, tables_dir))

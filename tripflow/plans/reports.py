@@ -161,20 +161,24 @@ FROM ranged
 """
 
 
-def _reported(spark: SparkSession, name: str, result: DataFrame, headers: list[str],
-              order: list[str], single_file: bool = True) -> DataFrame:
+def save_report(result: DataFrame, root: str, headers: list[str], order: list[str],
+                single_file: bool = True) -> DataFrame:
     """Save ``result`` once, write its headed report from the saved rows, return the saved rows.
 
     The report and the returned table come from one computation; both land
-    in a fresh folder (``result`` and ``report``) under the checkpoint folder.
+    under ``root``, as ``result`` and ``report``.
     """
-    root = work_dir(spark, name)
     result.write.parquet(f"{root}/result")
-    saved = spark.read.parquet(f"{root}/result")
+    saved = result.sparkSession.read.parquet(f"{root}/result")
     write_report(saved, f"{root}/report", headers, order, single_file=single_file)
     return saved
 
 
+def _reported(spark: SparkSession, name: str, result: DataFrame, headers: list[str],
+              order: list[str], single_file: bool = True) -> DataFrame:
+    return save_report(result, work_dir(spark, name), headers, order, single_file)
+
+
 def _clean_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_teleports(tables.teleports(spark, tables_dir))
 

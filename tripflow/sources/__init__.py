@@ -10,7 +10,9 @@ from tripflow.sources.csv import (
     TELEPORT_FIELDS, PASSENGER_FIELDS,
 )
 from tripflow.sources.reports import write_report, read_report_lines
-from tripflow.sources.versioned import write_version, read_current, current_version
+from tripflow.sources.versioned import (
+    write_version, read_current, current_version, content_checksum, publish, published,
+)
 
 __all__ = [
     "TELEPORT_COLUMNS", "PASSENGER_COLUMNS", "read_table", "teleports", "passengers",
@@ -18,5 +20,5 @@ __all__ = [
     "read_csv_by_header", "parse_teleport_fields", "parse_passenger_fields",
     "read_teleports_csv", "read_passengers_csv", "landed_lines", "read_landed_feed",
     "TELEPORT_FIELDS", "PASSENGER_FIELDS", "write_report", "read_report_lines",
-    "write_version", "read_current", "current_version",
+    "write_version", "read_current", "current_version", "content_checksum", "publish", "published",
 ]

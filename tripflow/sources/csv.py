@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,19 +24,37 @@ from tripflow.functions import empty_to_null, is_clean_leg, parse_date, parse_in
 # Header names of the raw trip feed, and of the raw passenger feed.
 TELEPORT_FIELDS = ["passengerId", "teleportId", "from", "to", "date"]
 PASSENGER_FIELDS = ["passengerId", "firstName", "lastName"]
+# A last line that stands alone unless an open quote took it in.
+_END = "\x00end"
 # Quotes inside a quoted field are doubled, and blanks are data.
 CSV_FIELD_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false",
                      "ignoreTrailingWhiteSpace": "false"}
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files under ``path``, grouped by their header line."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select(
-        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), "value")
-    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+def _literal(path: str) -> str:
+    """A path that names just this file, whatever characters its name has."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
+    """The files under ``path``, grouped by their header line and by whether records span lines."""
+    if _exists(spark, path):
+        path = _literal(path)
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), "value",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"),
+        (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("open"))
+    files = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"),
+                                      F.bool_or("open").alias("spans"))
     # Only file names come to the driver, as they do for any read.
-    grouped = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    return [r.files for r in grouped.orderBy("header").collect()]
+    grouped = files.groupBy("header", "spans").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [([_literal(unquote(name)) for name in r.files], r.spans)
+            for r in grouped.orderBy("header", "spans").collect()]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
 
 
 def read_csv_by_header(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
@@ -42,12 +62,13 @@ def read_csv_by_header(spark: SparkSession, path: str, fields: list[str]) -> Dat
 
     Files with other column orders, further columns or missing ones may lie
     in one folder; a column that a file lacks reads as null.  Quoted fields may
-    hold line breaks, and blanks are kept.
+    hold line breaks, and blanks are kept.  A file without such line breaks is
+    read by as many tasks as its size asks for.
     """
     tables = []
-    for files in _files_by_header(spark, path):
+    for files, spans in _files_by_header(spark, path):
         raw = spark.read.options(**CSV_FIELD_OPTIONS).option("header", True) \
-            .option("multiLine", True).csv(files)
+            .option("multiLine", spans).csv(files)
         present = set(raw.columns)
         tables.append(raw.select([
             (F.col(f"`{f}`") if f in present else F.lit(None)).cast("string").alias(f)
@@ -101,22 +122,30 @@ def landed_lines(files: DataFrame, fields: list[str]) -> DataFrame:
     begins; the header is line 1) and ``fields`` as strings, null where the
     file lacks the column or the field is empty and unquoted.  Quoted fields
     may hold commas, doubled quotes and line breaks; blank lines are no
-    records.
+    records.  A quote that is never closed takes in the rest of its file; what it
+    took is one record whose fields are all null, and the records before it stay.
     """
     schema = ", ".join(["source_file STRING", "line_no BIGINT", *[f"`{f}` STRING" for f in fields]])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
         for batch in batches:
             for name, text in zip(*[c.to_pylist() for c in batch.columns]):
-                rows = csv.reader(io.StringIO(text or "", newline=""), quoting=csv.QUOTE_NOTNULL)
-                header = next(rows, [])
+                rows = csv.reader(io.StringIO(f"{text or ''}\n{_END}", newline=""),
+                                  quoting=csv.QUOTE_NOTNULL)
+                header = next(rows)
                 at = [header.index(f) if f in header else None for f in fields]
-                found, line = [], rows.line_num + 1
+                found, line, closed = [], rows.line_num + 1, header == [_END] or not header
+                begun = 1
                 for row in rows:
-                    if row:
+                    closed = row == [_END]
+                    if row and not closed:
+                        begun = line
                         found.append((name, line, *[row[i] if i is not None and i < len(row) else None
                                                     for i in at]))
                     line = rows.line_num + 1
+                if not closed:
+                    found[-1:] = [(name, begun, *[None] * len(fields))]
                 if found:
                     kinds = [pa.string(), pa.int64(), *[pa.string()] * len(fields)]
                     yield pa.RecordBatch.from_arrays(

@@ -26,14 +26,14 @@ def write_report(df: DataFrame, path: str, headers: list[str], order: list[str],
     """Write ``df`` as CSV with ``headers`` for its columns, rows in ``order``.
 
     ``order`` names columns of ``df``; a leading ``-`` sorts descending.  With
-    ``single_file`` one task sorts and writes everything, which suits reports
+    ``single_file`` one task sorts and writes the finished rows, which suits reports
     of bounded length.  Others are sorted in ranges, and each range becomes a
     headed part whose name follows the order.  With the default mode an
     existing folder makes the write fail.
     """
     columns = _sort_columns(order)
     if single_file:
-        ordered = df.coalesce(1).sortWithinPartitions(*columns)
+        ordered = df.repartition(1).sortWithinPartitions(*columns)
     else:
         ordered = df.orderBy(*columns)
     ordered.toDF(*headers).write.mode(mode).options(**REPORT_OPTIONS).csv(path)
