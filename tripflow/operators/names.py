@@ -46,3 +46,47 @@ def names_at_landing(trip_lines: DataFrame, name_lines: DataFrame,
         F.col("known.source_file").alias("name_file"))
     return landed.join(resolved, ["passenger_id", "month"]).select(
         "source_file", "line_no", "passenger_id", "first_name", "last_name", "name_file")
+
+
+# Letters at a name's beginning that decide which names are compared; edits count in all.
+BEGINNING = 20
+
+
+def bearers(passengers: DataFrame) -> DataFrame:
+    """(name, passenger_id): every name in use, lower-cased and with single blanks, and who bears it."""
+    joined = F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")))
+    name = F.trim(F.regexp_replace(F.lower(joined), " +", " "))
+    return (passengers.where(F.col("passenger_id") >= 0).select(name.alias("name"), "passenger_id")
+            .where(F.col("name") != "").distinct())
+
+
+def similar_names(borne: DataFrame) -> DataFrame:
+    """(name_1, name_2, edits, passengers_1, passengers_2) for names at most two edits apart.
+
+    ``borne`` comes from ``bearers``.  An edit inserts, deletes or replaces one
+    letter.  A name also pairs with itself, and pairs of names that only one and the
+    same passenger bears are left out.
+
+    Two such names can be made equal by leaving out at most two letters of each,
+    also when only their first ``BEGINNING`` letters are looked at.  So names are
+    joined by those shortened beginnings, and only what meets there is compared.
+    """
+    names = borne.groupBy("name").agg(F.count(F.lit(1)).alias("passengers"),
+                                      F.min("passenger_id").alias("somebody"))
+    # Leaving out letters i and j; with i = j one letter, and with both at 0 none.
+    shortened = F.expr(
+        "flatten(transform(sequence(0, length(start)), i -> transform(sequence(i, length(start)), "
+        "j -> concat(substring(start, 1, i - 1), substring(start, i + 1, greatest(j - i - 1, 0)), "
+        "substring(start, greatest(i, j) + 1)))))")
+    keys = names.withColumn("start", F.substring("name", 1, BEGINNING)).select(
+        "name", F.explode(F.array_distinct(F.transform(shortened, lambda s: F.xxhash64(s)))).alias("key"))
+    one, other = keys.toDF("name_1", "key"), keys.toDF("name_2", "key")
+    edits = F.levenshtein("name_1", "name_2", 2)
+    close = (one.join(other, "key").where(F.col("name_1") <= F.col("name_2"))
+             .select("name_1", "name_2").distinct()
+             .withColumn("edits", edits.cast("bigint")).where(F.col("edits") >= 0))
+    sides = [names.toDF(f"name_{i}", f"passengers_{i}", f"somebody_{i}") for i in (1, 2)]
+    same_person = ((F.col("passengers_1") == 1) & (F.col("passengers_2") == 1)
+                   & (F.col("somebody_1") == F.col("somebody_2")))
+    return (close.join(sides[0], "name_1").join(sides[1], "name_2").where(~same_person)
+            .select("name_1", "name_2", "edits", "passengers_1", "passengers_2"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import cleaning, contacts, feed, pseudonyms, trips
+from tripflow.operators import cleaning, contacts, feed, names, parties, pseudonyms, trips
 from tripflow.session import work_dir
 from tripflow.sources import read_current, tables, write_version
 from tripflow.sources.csv import TELEPORT_FIELDS, landed_lines
@@ -136,3 +136,15 @@ def pseudonymise_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trace_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Everyone reached since 1997 from the traveller with the greatest id."""
     return contacts.trace_contacts(cleaning.clean_teleports(tables.teleports(spark, tables_dir)))
+
+
+def travel_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every party that shared at least four trips."""
+    return parties.travel_parties(cleaning.clean_teleports(tables.teleports(spark, tables_dir)))
+
+
+def similar_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of names and who bears them; return the names that nearly agree."""
+    path = f"{work_dir(spark, 'names')}/bearers"
+    names.bearers(tables.passengers(spark, tables_dir)).write.parquet(path)
+    return names.similar_names(spark.read.parquet(path))
