@@ -43,6 +43,8 @@ def edits(a, b):
         last, row[0] = row[0], i
         for j, y in enumerate(b, 1):
             last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        if min(row) > 2:
+            return 3
     return row[-1]
 
 

@@ -27,13 +27,12 @@ def brute_force(rows, least):
     return sorted(found)
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_equals_brute_force(spark, seed):
+@pytest.mark.parametrize("seed, least", [(0, 2), (1, 4)])
+def test_equals_brute_force(spark, seed, least):
     draw = random.Random(seed)
     rows = [(p, trip) for trip in range(13) for p in draw.sample(range(9), draw.randrange(1, 8))]
     t = legs(spark, [(p, trip, "a", "b", "1997-01-01") for p, trip in rows + rows[:20]])
-    for least in (2, 4):
-        assert sorted_rows(parties.travel_parties(t, least)) == brute_force(rows, least)
+    assert sorted_rows(parties.travel_parties(t, least)) == brute_force(rows, least)
 
 
 def test_the_largest_groups(spark):

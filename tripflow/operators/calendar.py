@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
-from tripflow.functions import month_of, year_of
+from tripflow.functions import month_of, utc_day_number, year_of
 from tripflow.operators.cleaning import CLEAN_CTE
 
 MONTHLY_TELEPORTS_SQL = f"""
@@ -113,3 +114,33 @@ def trip_volume_forecast(legs: DataFrame, first_year: int = 1995, last_year: int
         (F.pmod(F.col("t"), F.lit(12)) + 1).cast("bigint").alias("month"),
         (F.col("a") + F.col("b") * F.col("t")).cast("double").alias("forecast"),
     )
+
+
+MONTHLY_REPORT_REVISIONS_SQL = f"""
+WITH {CLEAN_CTE},
+dated AS (SELECT CAST(date_trunc('month', teleport_date) AS DATE) AS trip_month, teleport_id,
+                 CAST(date_trunc('month', timezone('UTC', recorded_at)) AS DATE) AS log_month FROM clean),
+months AS (SELECT DISTINCT trip_month, log_month FROM dated)
+SELECT m.trip_month, m.log_month, count(DISTINCT d.teleport_id) AS teleports, count(*) AS legs
+FROM months m JOIN dated d ON d.trip_month = m.trip_month AND d.log_month <= m.log_month
+GROUP BY 1, 2
+"""
+
+
+def monthly_report_revisions(legs: DataFrame) -> DataFrame:
+    """How each month's count stood after each month of logging: trip_month, log_month, teleports, legs.
+
+    Both figures are running totals up to the end of ``log_month`` (UTC).  A trip
+    enters its month's count with its first leg to be logged.
+    """
+    log_day = F.date_from_unix_date(utc_day_number("recorded_at").cast("int"))
+    dated = legs.select(F.trunc("teleport_date", "month").alias("trip_month"),
+                        F.trunc(log_day, "month").alias("log_month"), "teleport_id")
+    added = (dated.groupBy("trip_month", "teleport_id", "log_month").agg(F.count(F.lit(1)).alias("legs"))
+             .withColumn("first", F.min("log_month").over(Window.partitionBy("trip_month", "teleport_id")))
+             .groupBy("trip_month", "log_month")
+             .agg(F.count_if(F.col("first") == F.col("log_month")).alias("teleports"),
+                  F.sum("legs").alias("legs")))
+    so_far = Window.partitionBy("trip_month").orderBy("log_month")
+    return added.select("trip_month", "log_month",
+                        *[F.sum(c).over(so_far).alias(c) for c in ("teleports", "legs")])

@@ -362,3 +362,27 @@ def tours_outside_home(legs: DataFrame, home: str = HOME) -> DataFrame:
     return (tours.where(F.size("tour") > 0).groupBy("tour")
             .agg(F.count(F.lit(1)).alias("times"),
                  F.count_distinct("passenger_id").alias("passengers")))
+
+
+def unlogged_moves(trips: DataFrame, boardings: DataFrame) -> DataFrame:
+    """Moves between countries that no trip accounts for: (origin, destination, moves, passengers).
+
+    ``trips`` are conformed and ``boardings`` say who was on them.  Where a
+    passenger leaves from another country than the one it last arrived in, it moved
+    from ``origin`` to ``destination`` in between; unknown countries tell nothing.
+    Trips are ordered within each passenger-day; between days only one small row
+    each is.
+    """
+    seen = boardings.join(trips.select("teleport_id", "teleport_date", "origin", "destination"),
+                          "teleport_id")
+    in_day = Window.partitionBy("passenger_id", "teleport_date").orderBy("teleport_id")
+    within = seen.select("passenger_id", F.lag("destination").over(in_day).alias("was"),
+                         F.col("origin").alias("left"))
+    trip = F.struct("teleport_id", "origin", "destination")
+    days = seen.groupBy("passenger_id", "teleport_date").agg(
+        F.min(trip)["origin"].alias("left"), F.max(trip)["destination"].alias("arrived"))
+    by_day = Window.partitionBy("passenger_id").orderBy("teleport_date")
+    between = days.select("passenger_id", F.lag("arrived").over(by_day).alias("was"), "left")
+    return (within.unionByName(between).where(F.col("was") != F.col("left"))
+            .groupBy(F.col("was").alias("origin"), F.col("left").alias("destination"))
+            .agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("passenger_id").alias("passengers")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions import HOME
 from tripflow.operators import pairs
 
 # Full-width Latin letters stand in Unicode in the order of the ASCII ones.
@@ -81,3 +82,30 @@ def crowd_sizes(legs: DataFrame) -> DataFrame:
                                                     for f in facts])
     return (same.groupBy("passenger_id").agg(F.min("crowd").alias("crowd"))
             .groupBy("crowd").agg(F.count(F.lit(1)).alias("passengers")))
+
+
+# How much of a leg is told at each level: its date's form, and whether countries are named.
+LEVELS = [("yyyy-MM-dd", True), ("yyyy-MM", True), ("yyyy", True), ("yyyy", False)]
+
+
+def coarsened(legs: DataFrame, level: int, home: str = HOME) -> DataFrame:
+    """Legs with ``period``, ``origin`` and ``destination`` as told at a level from 1."""
+    form, named = LEVELS[level - 1]
+
+    def place(country: str) -> Column:
+        code = country_code(F.col(country))
+        return (code if named else F.when(code == home, F.lit(home)).otherwise(F.lit("abroad"))).alias(country)
+
+    return legs.select("passenger_id", "teleport_date", F.date_format("teleport_date", form).alias("period"),
+                       place("origin"), place("destination"))
+
+
+def crowded(told: DataFrame, least: int) -> DataFrame:
+    """``told`` legs with ``crowded``: whether ``least`` passengers or more share their values."""
+    # Codes have two letters, so an empty text can only stand for null.
+    crowd = F.concat_ws("|", "period", *[F.coalesce(c, F.lit("")) for c in ("origin", "destination")])
+    told = told.withColumn("crowd", crowd)
+    large = (told.select("crowd", "passenger_id").distinct().groupBy("crowd")
+             .agg(F.count(F.lit(1)).alias("people")).where(F.col("people") >= least))
+    return told.join(large, "crowd", "left").withColumn("crowded", F.col("people").isNotNull()) \
+        .drop("crowd", "people")

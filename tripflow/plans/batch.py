@@ -339,3 +339,12 @@ def feed_names_at_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.names_at_landing(tables.teleport_lines(spark, tables_dir),
                                   tables.passenger_lines(spark, tables_dir),
                                   tables.passengers(spark, tables_dir))
+
+
+def monthly_report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.monthly_report_revisions(_legs(spark, tables_dir))
+
+
+def unlogged_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    legs = _legs(spark, tables_dir)
+    return paths.unlogged_moves(trips.conform_trips(legs), trips.boardings(legs))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,3 +150,49 @@ def similar_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'names')}/bearers"
     names.bearers(tables.passengers(spark, tables_dir)).write.parquet(path)
     return names.similar_names(spark.read.parquet(path))
+
+
+def pseudonymise_with_key(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Rewrite the trip log by a secret key, with no id map.
+
+    The key is taken from the session's ``spark.tripflow.pseudonymKey`` if not
+    given.  Without any a new one is drawn, and nothing will match the result later.
+    """
+    key = key or spark.conf.get("spark.tripflow.pseudonymKey", None) or secrets.token_hex(32)
+    path = f"{work_dir(spark, 'keyed-pseudonyms')}/teleports"
+    tables.teleports(spark, tables_dir).withColumn(
+        "passenger_id", pseudonyms.keyed_pseudonym(F.col("passenger_id"), key)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def write_released_log(legs: DataFrame, out: str, least: int = 5) -> None:
+    """Write under ``out`` a trip log in which nobody stands out by one known trip.
+
+    Each leg is told as exactly as possible: at the first of the ``trips.LEVELS``
+    where at least ``least`` passengers share its values.  Legs that stand out even at
+    the last one are withheld.  ``legs`` holds the log, with pseudonyms that
+    nobody can turn back, and ``summary`` the number of legs for each level, null
+    for those withheld.
+    """
+    spark, key = legs.sparkSession, secrets.token_hex(32)
+    left = legs.select("passenger_id", "teleport_date", "origin", "destination")
+    for level in range(1, len(trips.LEVELS) + 1):
+        told = trips.crowded(trips.coarsened(left, level), least)
+        # The date and the countries' codes stay, for the next level to coarsen.
+        told.write.parquet(f"{out}/steps/{level}")
+        told = spark.read.parquet(f"{out}/steps/{level}")
+        told.where("crowded").select(
+            pseudonyms.keyed_pseudonym(F.col("passenger_id"), key).alias("passenger_id"), "period",
+            "origin", "destination", F.lit(level).cast("bigint").alias("level")) \
+            .write.mode("append").parquet(f"{out}/legs")
+        left = told.where("NOT crowded")
+    released = spark.read.parquet(f"{out}/legs").groupBy("level").agg(F.count(F.lit(1)).alias("legs"))
+    withheld = left.agg(F.lit(None).cast("bigint").alias("level"), F.count(F.lit(1)).alias("legs"))
+    released.union(withheld).coalesce(1).write.parquet(f"{out}/summary")
+
+
+def release_trip_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a trip log that is safe to hand out, and return it."""
+    out = work_dir(spark, "released")
+    write_released_log(cleaning.clean_teleports(tables.teleports(spark, tables_dir)), out)
+    return spark.read.parquet(f"{out}/legs")
