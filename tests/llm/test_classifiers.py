@@ -41,6 +41,16 @@ def test_one_toxic_word_decides(spark, marked):
     assert right >= 190
 
 
+@pytest.mark.parametrize("train", [toxicity.train, quality.train])
+def test_labels_without_texts_do_not_count(spark, train):
+    docs = documents(spark, [f"clean text number {i}" for i in range(20)])
+    known = spark.createDataFrame([(i, int(i >= 20), int(i >= 20)) for i in range(22)],
+                                  "doc_id BIGINT, toxic INT, quality INT")
+    assert max(r.score for r in score_documents(docs, train(docs, known)).collect()) < 0.01
+    nothing = documents(spark, [])
+    assert score_documents(nothing, train(nothing, known)).collect() == []
+
+
 def test_repetition_and_marks_are_poor_quality(spark):
     draw = random.Random(4)
     texts = []

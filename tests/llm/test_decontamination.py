@@ -37,6 +37,37 @@ def test_exact_and_reparameterised_items(spark):
     assert {doc for doc, _ in found} == {0, 1, 4, 7}   # 2 turns one name into two
 
 
+def test_names_that_begin_sentences_and_spelled_out_numbers(spark):
+    names = ("Anna walked to the market before noon. Anna bought some bread and a little cheese there. "
+             "Anna then went home to eat with her friends.")
+    pens = ("In the drawer of the old desk lie three pens and in the bag next to it are four books "
+            "that nobody has read")
+    found = leaks(spark, [names.replace("Anna", "Boris"), pens.replace("three", "five").replace("four", "six")],
+                  [names, pens])
+    assert found == {(0, 0): True, (1, 1): True}
+
+
+def test_most_questions_with_other_values_are_found(spark):
+    draw = random.Random(12)
+    people, things = "Anna Boris Clara Dimitri Elena Farid".split(), "apples coins marbles stamps".split()
+    items, changed = [], []
+    for _ in range(120):
+        plain = [filler(draw.random(), draw.randint(3, 9)) for _ in range(5)]
+        # Names and numbers, some at the start of a sentence and some spelled out.
+        form = draw.choice(["{n} {0} {a} {t}. {n} {1} {b} {2}. {3} {m} {4} {c}?",
+                            "{0} {n} {a} {t} {1}, {2} {b} kg {3}. {m} {4} {n}?",
+                            "{m} {0} {1} {c} {2} {a}. {n} {3} {4} {b} {t}?"])
+        for texts in (items, changed):
+            n, m = draw.sample(people, 2)
+            a, b = draw.sample(range(2, 90), 2)
+            texts.append(form.format(*plain, n=n, m=m, a=a, b=b, t=things[len(plain[0]) % 4],
+                                     c=draw.choice(["two", "three", "seven"])))
+    texts = [f"{filler(i)}. {text} {filler(-i)}" for i, text in enumerate(changed)]
+    found = leaks(spark, texts + [filler(1000 + i, 300) for i in range(100)], items)
+    assert sum((i, i) in found for i in range(120)) >= 108
+    assert all(doc == item for doc, item in found)
+
+
 def test_capitals_make_no_difference(spark):
     item = "Él vio cómo la niña y su señor Ñáñez iban a la calle Άλφας ayer por la mañana"
     found = leaks(spark, [item.upper(), item.lower(), item.title()], [item])

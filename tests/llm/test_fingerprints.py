@@ -22,6 +22,7 @@ def likeness(a, b):
 def test_likeness_is_exact_for_every_size_of_difference(spark):
     draw = random.Random(8)
     pairs = [(None, ""), ("", "a"), ("a. b.", "a. b."), ("a\nb\na", "b\n\na"), ("x " * 50_000, "x")]
+    pairs.append(("line 277347", "line 544861"))    # their marks agree in 33 bits
     for size in (3, 10, 40, 200, 1500):
         for share in (0, 0.02, 0.3, 1):
             old = [f"passage {draw.random()}." for _ in range(size)]

@@ -89,6 +89,16 @@ def test_keys_in_json_and_yaml():
     assert found(f'"\\n{shown}\\n"', "ssh") == [shown]
 
 
+def test_keys_encoded_once_more():
+    body = base64.b64encode(ssh_key()).decode()
+    lines = "\n".join(body[i:i + 70] for i in range(0, len(body), 70))
+    pem = f"-----BEGIN OPENSSH PRIVATE KEY-----\n{lines}\n-----END OPENSSH PRIVATE KEY-----\n"
+    shown = base64.b64encode(pem.encode()).decode()
+    assert found(f"data: {shown}\n", "ssh") == [shown]
+    other = base64.b64encode(pem.replace(body[:8], "AAAAAAAA").encode()).decode()
+    assert found(f"data: {other}\n", "ssh") == []
+
+
 def test_tokens_are_confirmed_by_their_header():
     good = token({"alg": "HS256", "typ": "JWT"})
     assert found(f"Bearer {good}, ok", "token") == [good]

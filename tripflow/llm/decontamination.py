@@ -3,8 +3,8 @@
 Outer punctuation goes, and all letters are lower-cased.  Windows of eight such
 words are hashed and joined, which finds copies in any spelling of capitals.
 To find other numbers, units and names as well, both sides are also turned into
-templates, where numbers, units after a number, and capitalised words inside a
-sentence are typed placeholders.  Placeholders make unrelated texts look alike
+templates, where numbers, also spelled out, units after a number, and capitalised
+words are typed placeholders.  Placeholders make unrelated texts look alike
 more often, so windows with other values must also be consistent: wherever the
 item repeats a value, the document must repeat its replacement.  Windows that
 hold a value with two replacements do not count, unless all their values are
@@ -23,6 +23,7 @@ tasks hold does not grow with the benchmark.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -40,11 +41,14 @@ SHORT = 3 * WINDOW - 1   # from so many words on, half of the windows outlive a
 TABLE_BITS = 26
 WHOLE = 1 << 62          # bytes; more than any block has
 
-UNITS = ("mm cm m km in ft yd mi inches feet yards miles metres meters kilometres kilometers "
+UNITS = tuple(("mm cm m km in ft yd mi inches feet yards miles metres meters kilometres kilometers "
          "mg g kg t oz lb lbs grams kilograms pounds ounces tons ml l litres liters gallons "
          "s sec min h hr seconds minutes hours days weeks months years "
          "mph kph km/h m/s hz khz mhz ghz w kw v a j kj cal kcal pa kpa percent degrees "
-         "dollars cents euros usd eur gbp").split()
+         "dollars cents euros usd eur gbp").split())
+NUMBERS = tuple(("one two three four five six seven eight nine ten eleven twelve thirteen fourteen "
+                 "fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy "
+                 "eighty ninety hundred thousand million").split())
 NUMBER, UNIT, NAME = mix(np.array([11, 12, 13], dtype=np.uint64))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _WEIGHTS = [np.uint64(pow(int(_STEP), WINDOW - 1 - i, 1 << 64)) for i in range(WINDOW)]
@@ -53,12 +57,18 @@ _PART_OF_WORD = np.zeros(256, dtype=bool)
 _PART_OF_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
-def _unit_hashes() -> np.ndarray:
-    block = next(text_blocks(pa.array([" ".join(UNITS)])))
+@cache
+def _hashes(names: tuple[str, ...]) -> np.ndarray:
+    block = next(text_blocks(pa.array([" ".join(names)])))
     first, last, _ = block.words()
     return np.sort(block.hashes(first, last))
 
 
+def _among(words: np.ndarray, names: tuple[str, ...]) -> np.ndarray:
+    known = _hashes(names)
+    return known[np.minimum(np.searchsorted(known, words), len(known) - 1)] == words
+
+
 def _real_words(block: TextBlock):
     """Start and end of each word that has a letter or digit, the same trimmed, and its document."""
     first, last, edges = block.words()
@@ -78,20 +88,17 @@ def template_words(block: TextBlock, lowered: TextBlock):
     ``lowered`` has the same texts with all letters in lower case, whose bytes
     may lie elsewhere.  Words without a letter or digit are skipped.
     """
-    first, last, trimmed_first, _, owner = _real_words(block)
+    _, _, trimmed_first, _, owner = _real_words(block)
     words = lowered.hashes(*_real_words(lowered)[2:4])
 
     begins = block.raw[trimmed_first]
-    number = (begins >= 48) & (begins <= 57)
+    number = (begins >= 48) & (begins <= 57) | _among(words, NUMBERS)
     same_text = np.append(False, owner[1:] == owner[:-1])
-    known = _unit_hashes()
-    unit = known[np.minimum(np.searchsorted(known, words), len(known) - 1)] == words
+    unit = _among(words, UNITS)
     unit &= same_text & np.append(False, number[:-1])
-    # A capital letter tells a name only where no sentence or line begins.
-    ends_sentence = np.isin(block.raw[last - 1], np.frombuffer(b".!?:", np.uint8))
-    starts_line = block.raw[np.maximum(first - 1, 0)] == 10
-    name = (begins >= 65) & (begins <= 90) & same_text & ~starts_line
-    name &= ~np.append(True, ends_sentence[:-1])
+    # Where a sentence begins any word may stand for a name: names do so too, and on both
+    # sides the first word is a placeholder alike.
+    name = (begins >= 65) & (begins <= 90) & ~number
     form = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, words)))
     return words, form, number | unit | name, owner
 

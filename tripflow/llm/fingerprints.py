@@ -82,7 +82,12 @@ def _enlarged(more: str, less: str, level: int = 1) -> str:
     part, bits = f"part{level}", 3 * (ROWS + level - 1)
     found = _recovered(_sketch(f"{part}.more", f"{part}.less"))
     if level < ENLARGEMENTS:
-        found = f"coalesce({found}, {_enlarged(f'{part}.more', f'{part}.less', level + 1)})"
+        rest = _enlarged(f"{part}.more", f"{part}.less", level + 1)
+    else:
+        # Marks alike in all bits that choose cells are never told apart; what is left is compared.
+        rest = " + ".join(f"size(array_except({part}.{a}, {part}.{b}))"
+                          for a, b in (("more", "less"), ("less", "more")))
+    found = f"coalesce({found}, {rest})"
     own = f"filter({{}}, x -> (x & {7 << bits}L) = p)"
     wanted = ", ".join(f"{value << bits}L" for value in range(8))
     return f"""aggregate(transform(transform(array({wanted}), p ->

@@ -164,7 +164,7 @@ def train(docs: DataFrame, text_column: str = "text", folder: str | None = None)
     total = int(sums.sum())
     if not total:
         return LanguageModel(JoinedWords(words, SortedShards(near_folder, **near_columns)),
-                             SortedShards(pair_folder, count=np.uint32), 0,
+                             SortedShards(pair_folder, count=np.int64), 0,
                              discounts(np.zeros(4)), discounts(np.zeros(4)), 0, 1.0)
     if len(words) > 1 << 32:
         raise ValueError("more than 2**32 different words")
@@ -198,7 +198,7 @@ def train(docs: DataFrame, text_column: str = "text", folder: str | None = None)
 
     def keep_pairs(folder, part, keys, numbers):
         counts = numbers[:, 0]
-        write_part(folder, part, count=counts.astype(np.uint32), keys=keys)
+        write_part(folder, part, count=counts, keys=keys)
         first, owner = np.unique(keys >> _HALF, return_inverse=True)
         begins = np.zeros((len(first), NEIGHBOURS), np.int64)
         for times in range(1, 6):
@@ -227,7 +227,7 @@ def train(docs: DataFrame, text_column: str = "text", folder: str | None = None)
     spare = float(word_discounts[1:] @ [sums[6], sums[7], several]) / endings
     return LanguageModel(
         JoinedWords(words, SortedShards(near_folder, **near_columns)),
-        SortedShards(pair_folder, count=np.uint32), total, discounts(sums[:4]), word_discounts,
+        SortedShards(pair_folder, count=np.int64), total, discounts(sums[:4]), word_discounts,
         endings, spare)
 
 

@@ -17,12 +17,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: Column, per_class:
     left out, and labels with fewer documents are used whole.  Documents are
     chosen by the hash of their id, so a rerun after a lost executor gives the
     same ones.  The chosen ids are few by construction and are sent to the
-    documents, whose texts stay where they are.  Also returns how many rows
-    each label has; the labels themselves must be few.
+    documents, whose texts stay where they are.  Also returns how many documents
+    each label has; the labels themselves must be few.  Labels without a document
+    tell nothing and do not count.
     """
     known = labels.select(F.col(id_column).alias("labelled_id"), label.alias("label")) \
         .where("label is not null")
-    sizes = {r[0]: r[1] for r in known.groupBy("label").count().collect()}
+    present = known.join(docs.select(F.col(id_column).alias("labelled_id")), "labelled_id", "left_semi")
+    sizes = {r[0]: r[1] for r in present.groupBy("label").count().collect()}
     part = F.pmod(F.xxhash64("labelled_id", F.lit("sample")), F.lit(_PARTS))
     keep = F.lit(False)
     for value, size in sizes.items():

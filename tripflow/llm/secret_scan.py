@@ -21,6 +21,7 @@ import binascii
 import json
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,6 +38,8 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}+")
 KEY_LINE = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?=M|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{40,}+")
 MORE_LINES = re.compile(r"(?:(?:\r?\n|(?:\\++r)?\\++n)(?:[ \t]|\\++t)*+[A-Za-z0-9+/]++)*+={0,2}")
 LINE = re.compile(r"(?:\\++[nrt]|[ \t\r\n])*+([A-Za-z0-9+/]++)")
+# A whole PEM file that was encoded once more, as orchestration and build settings hold it.
+WRAPPED_LINE = re.compile(r"(?<![A-Za-z0-9+/])LS0tLS1CRUdJTi[A-Za-z0-9+/]{40,}+")
 HEX_RUN = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{80,}+")
 TOKEN_RUN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{12,}+)\.([A-Za-z0-9_-]{2,}+)"
                        r"\.([A-Za-z0-9_-]*+)")
@@ -132,6 +135,12 @@ def _json_object(part: str) -> dict:
     return value if isinstance(value, dict) else {}
 
 
+def _decoded(lines: list[re.Match]) -> bytes:
+    plain = "".join(line[1] for line in lines)
+    whole = len(plain) // 4 * 4
+    return base64.b64decode(plain[:whole] + (plain[whole:] + "==")[:4] * (len(plain) % 4 > 1))
+
+
 def confirmed_spans(text: str) -> Iterator[tuple[str, int, int]]:
     """Keys and tokens whose decoded structure holds."""
     end = 0
@@ -141,10 +150,7 @@ def confirmed_spans(text: str) -> Iterator[tuple[str, int, int]]:
             continue
         run_end = MORE_LINES.match(text, end).end()
         lines = list(LINE.finditer(text, match.start(), run_end))
-        plain = "".join(line[1] for line in lines)
-        data = base64.b64decode(plain[:len(plain) // 4 * 4]
-                                + (plain[len(plain) // 4 * 4:] + "==")[:4] * (len(plain) % 4 > 1))
-        kind, length = _key_kind(data)
+        kind, length = _key_kind(_decoded(lines))
         if length:
             left = -(-length * 4 // 3)   # base64 characters that hold the key
             for line in lines:
@@ -155,6 +161,11 @@ def confirmed_spans(text: str) -> Iterator[tuple[str, int, int]]:
             while length % 3 and end < run_end and text[end] == "=":
                 end += 1
             yield kind, match.start(), end
+    for match in WRAPPED_LINE.finditer(text):
+        end = MORE_LINES.match(text, match.end()).end()
+        inside = _decoded(list(LINE.finditer(text, match.start(), end))).decode("latin-1")
+        for kind, _, _ in islice(confirmed_spans(inside), 1):
+            yield kind, match.start(), end
     for match in HEX_RUN.finditer(text):
         if match[0][:2] in ("30", "6f", "6F"):
             kind, length = _key_kind(binascii.unhexlify(match[0][:len(match[0]) // 2 * 2]))

@@ -38,6 +38,7 @@ from tripflow.session import work_dir
 SHINGLE_WORDS = 5
 PERCENT = 75            # least similarity; pairs of neighbours are proven to suffice from here up
 FREQUENT = 1000         # documents that hold a shingle of the frequent class
+ROW_BITS = 24           # of a place, for the row; the file takes the others
 ROWS, COLUMNS = 1024, 4096   # of the matrices that compare many sets at once
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -215,7 +216,7 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             for part, keys, numbers in merged_parts(batches, 1):
                 kept = numbers[:, 0] >= least
                 if kept.any():
-                    write_part(target, part, count=numbers[kept, 0].astype(np.uint32),
+                    write_part(target, part, count=numbers[kept, 0],
                                keys=keys[kept])
             yield pa.RecordBatch.from_arrays([pa.array([1])], names=["done"])
         return run
@@ -223,7 +224,7 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     def store(runs: DataFrame, target: str, least: int) -> SortedShards:
         (runs.repartition(parts, "part").sortWithinPartitions("part")
          .mapInArrow(keep(target, least), "done BIGINT").agg(F.sum("done")).collect())
-        return SortedShards(target, count=np.uint32)
+        return SortedShards(target, count=np.int64)
 
     copies = spark.sparkContext.broadcast(
         store(classes.where("first_id != doc_id").select("doc_id").mapInArrow(copy_runs, RUN_SCHEMA),
@@ -273,18 +274,19 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                 flat = np.concatenate(keys)
                 order = np.argsort(flat)
                 yield sorted_runs(hash_parts(flat[order], parts), flat[order],
-                                  np.stack([np.full(len(flat), file), places[order]], axis=1))
+                                  (file << ROW_BITS) + places[order], np.uint64)
             file += 1
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stored, groups = StoredSets(set_folder), Groups()
         compared: set[tuple[int, int]] = set()
-        for _, keys, places in gathered_parts(batches, 2):
+        for _, keys, places in gathered_parts(batches, 1, np.uint64):
             edges = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             ends = np.append(edges[1:], len(keys))
             links = []
             for a, b in zip(edges[ends - edges > 1], ends[ends - edges > 1]):
-                ids, sets = zip(*[stored.get(*place) for place in places[a:b].tolist()])
+                ids, sets = zip(*[stored.get(place >> ROW_BITS, place & ((1 << ROW_BITS) - 1))
+                                  for place in places[a:b, 0].tolist()])
                 if len(ids) == 2:
                     # Most keys join the same two documents again and again.
                     if ids in compared or groups.top(ids[0]) == groups.top(ids[1]):

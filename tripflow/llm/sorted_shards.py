@@ -30,14 +30,16 @@ def mounted_path(folder: str) -> str:
     return parts.path
 
 
-def sorted_runs(part: np.ndarray, keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+def sorted_runs(part: np.ndarray, keys: np.ndarray, numbers: np.ndarray,
+                kind: type = np.uint32) -> pa.RecordBatch:
     """One row per part from ascending ``keys``, whose parts ascend too.
 
-    ``numbers`` has a value or a row for each key.
+    ``numbers`` has a value or a row for each key.  A run's own counts always fit
+    into 32 bits; sums over runs are wider.
     """
     edges = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, int)
     ends = np.append(edges[1:], len(part))
-    numbers = numbers.astype(np.uint32)
+    numbers = numbers.astype(kind)
     return pa.RecordBatch.from_arrays(
         [pa.array(part[edges].astype(np.int32)),
          pa.array([keys[a:b].tobytes() for a, b in zip(edges, ends)], pa.binary()),
@@ -45,8 +47,8 @@ def sorted_runs(part: np.ndarray, keys: np.ndarray, numbers: np.ndarray) -> pa.R
         names=_NAMES)
 
 
-def gathered_parts(batches: Iterator[pa.RecordBatch],
-                   width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def gathered_parts(batches: Iterator[pa.RecordBatch], width: int,
+                   kind: type = np.uint32) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Keys in order and their numbers, for each part of rows sorted by part."""
     part, keys, numbers = None, [], []
 
@@ -62,7 +64,7 @@ def gathered_parts(batches: Iterator[pa.RecordBatch],
                 keys, numbers = [], []
             part = row_part
             keys.append(np.frombuffer(row_keys, np.uint64))
-            numbers.append(np.frombuffer(row_numbers, np.uint32).reshape(-1, width))
+            numbers.append(np.frombuffer(row_numbers, kind).reshape(-1, width))
     if keys:
         yield gather()
 

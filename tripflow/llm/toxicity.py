@@ -40,7 +40,7 @@ class ToxicityModel:
 
     def scores(self, block: TextBlock) -> np.ndarray:
         """Probability of toxicity for every document of a block."""
-        features, owner = present_features(block, np.abs(self.weights) >= SMALLEST)
+        features, owner = present_features(block, self.weights != 0)
         total = np.bincount(owner, weights=self.weights[features], minlength=len(block))
         return 1 / (1 + np.exp(-np.clip(total + self.intercept, -500, 500)))
 
@@ -84,7 +84,9 @@ def fit(features: list[np.ndarray], labels: np.ndarray, share: float) -> Toxicit
     # The sample holds both classes alike, the corpus does not.
     sampled = toxic.mean()
     intercept += np.log(share / (1 - share)) - np.log(sampled / (1 - sampled))
-    return ToxicityModel((weights * ratio).astype(np.float32), float(intercept))
+    weights = weights * ratio
+    weights[np.abs(weights) < SMALLEST] = 0     # features that are not worth looking up
+    return ToxicityModel(weights.astype(np.float32), float(intercept))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
