@@ -68,8 +68,9 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, keep_first: bool = False,
               .where(F.col("docs") >= min_docs))
     # Documents have a bounded number of different lines on average, so few keys are this common.
     common = F.col("docs") > docs.count() / COMMON
-    dropped = lines.join(F.broadcast(shared.where(common)), "key") \
-        .unionAll(lines.join(shared.where(~common), "key"))
+    everywhere = F.broadcast(shared.where(common))
+    others = lines.join(F.broadcast(everywhere.select("key")), "key", "left_anti")
+    dropped = lines.join(everywhere, "key").unionAll(others.join(shared.where(~common), "key"))
     if keep_first:
         dropped = dropped.where(F.struct("doc_id", "pos") != F.col("first_line"))
     blocks = (dropped.groupBy("doc_id", F.expr("pos div 64").alias("block"))
