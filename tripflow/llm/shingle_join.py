@@ -13,9 +13,7 @@ smallest id that links lead to.  The steps:
    so are all later common ones, and at similarity 0.75 they lie so dense that
    within the first ``n / 2 + 2`` two common shingles must stand side by side
    in both documents: those are indexed as pairs of neighbours.
-4. A key that too many documents may hold is replaced by several, one for each
-   two blocks of its documents, so that no task receives them all.
-5. Documents that meet under a key are verified on their whole sets, which
+4. Documents that meet under a key are verified on their whole sets, which
    tasks map into memory.  Only links that join two groups are reported, at
    most one for each document under a key, however many copies there are.
 """
@@ -40,7 +38,6 @@ from tripflow.session import work_dir
 SHINGLE_WORDS = 5
 PERCENT = 75            # least similarity; pairs of neighbours are proven to suffice from here up
 FREQUENT = 1000         # documents that hold a shingle of the frequent class
-BLOCK = 10_000          # documents of a frequent key's block; two blocks meet in a task
 ROW_BITS = 24           # of a place, for the row; the file takes the others
 ROWS, COLUMNS = 1024, 4096   # of the matrices that compare many sets at once
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -73,12 +70,11 @@ def shingle_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 
 def index_keys(shingles: np.ndarray, documents: np.ndarray,
-               frequent_from: int = FREQUENT, block: int = BLOCK) -> np.ndarray:
+               frequent_from: int = FREQUENT) -> np.ndarray:
     """Keys under which a document with these shingles can meet a similar one.
 
     ``documents`` is the number of documents that hold each shingle; those of
-    at least ``frequent_from`` documents are the frequent class.  About two
-    times ``block`` documents at most meet under one key of that class.
+    at least ``frequent_from`` documents are the frequent class.
     """
     n = len(shingles)
     prefix = n + (-n * PERCENT // 100) + 1
@@ -90,30 +86,8 @@ def index_keys(shingles: np.ndarray, documents: np.ndarray,
     if counts[prefix - 1] < frequent_from:
         return rare
     longer = -(-n // 2) + 2
-    chosen = order[:longer][counts[:longer] >= frequent_from]
-    frequent = shingles[chosen]
-    # No more documents hold both neighbours than hold the first, which is the rarer one.
-    return np.concatenate([rare, block_pair_keys(
-        mix(frequent[:-1] * _STEP + frequent[1:]), documents[chosen[:-1]],
-        mix(np.bitwise_xor.reduce(shingles, keepdims=True))[0], block)])
-
-
-def block_pair_keys(keys: np.ndarray, documents: np.ndarray, content: np.uint64,
-                    block: int) -> np.ndarray:
-    """Replace keys of many documents by one key for each two blocks that include this document's.
-
-    ``documents`` bounds how many hold each key, and so gives all of them the
-    same number of blocks; ``content`` decides which block a document is in.
-    """
-    blocks = -(-documents // block)
-    split = blocks > 2
-    dealt = [keys[~split]]
-    for key, n in zip(keys[split], blocks[split]):
-        own, other = int(content % np.uint64(n)), np.arange(n)
-        other = other[other != own]
-        pair = np.minimum(own, other) * n + np.maximum(own, other) + 1
-        dealt.append(mix(key + pair.astype(np.uint64) * _STEP))
-    return np.concatenate(dealt)
+    frequent = shingles[order[:longer][counts[:longer] >= frequent_from]]
+    return np.concatenate([rare, mix(frequent[:-1] * _STEP + frequent[1:])])
 
 
 class StoredSets:
@@ -176,20 +150,12 @@ def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 
 
 def joining_links(ids: list[int], sets: list[np.ndarray], groups: Groups) -> list[tuple[int, int]]:
-    """Links among documents that meet under a key, as far as they join different groups.
-
-    Documents are compared in order of their sets' sizes, so blocks of too different sizes are
-    left out.
-    """
+    """Links among documents that meet under a key, as far as they join different groups."""
     links = []
-    order = sorted(range(len(ids)), key=lambda i: len(sets[i]))
-    ids, sets = [ids[i] for i in order], [sets[i] for i in order]
     sizes = np.array(list(map(len, sets)))
     blocks = [slice(i, i + ROWS) for i in range(0, len(ids), ROWS)]
     for i, rows in enumerate(blocks):
         for columns in blocks[i:]:
-            if 100 * sizes[rows][-1] < PERCENT * sizes[columns][0]:
-                break
             if len({groups.top(x) for x in ids[rows] + ids[columns]}) == 1:
                 continue
             match = similar(_common(sets[rows], sets[columns]), sizes[rows, None], sizes[columns])
@@ -201,14 +167,14 @@ def joining_links(ids: list[int], sets: list[np.ndarray], groups: Groups) -> lis
 
 
 def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  frequent_from: int = FREQUENT, block: int = BLOCK) -> DataFrame:
+                  frequent_from: int = FREQUENT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     ``component_id`` is the smallest id that can be reached over links, the
     document's own included.  Null texts and texts without words have no
     shingles and link with nothing.  Ids are integers; rows without one are
-    left out, and rows that repeat an id count as one document.  ``frequent_from``
-    and ``block`` (see ``index_keys``) change the work, never the result.
+    left out, and rows that repeat an id count as one document.  The choice of
+    ``frequent_from`` changes the work, never the result.
     """
     spark = docs.sparkSession
     folder = mounted_path(work_dir(spark, "shingles"))
@@ -297,7 +263,7 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                 documents = documents[at]
                 for name, a, b in zip(block_ids, edges[:-1], edges[1:]):
                     if b > a and len(found := index_keys(shingles[a:b], documents[a:b],
-                                                         frequent_from, block)):
+                                                           frequent_from)):
                         ids.append(name)
                         sets.append(shingles[a:b])
                         keys.append(found)
