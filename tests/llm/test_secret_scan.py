@@ -50,6 +50,65 @@ def test_spelled_kinds():
     assert found("toKen=abcdef paſſword=abcdef", "assign") == []
 
 
+def plain_spans(text: str) -> list[tuple[str, int, int]]:
+    """The spelled kinds, found by walking over the text one character at a time."""
+    small, capitals, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    lowered = "".join(c.lower() if c in capitals else c for c in text)
+
+    def run(at: int, allowed: str) -> int:
+        while at < len(text) and text[at] in allowed:
+            at += 1
+        return at
+
+    def assignment(at: int) -> tuple[int, int] | None:
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if lowered.startswith(name, at):
+                at += len(name)
+                at = run(at + (text[at:at + 1] in ("'", '"')), " ")
+                if text[at:at + 1] not in (":", "="):
+                    return None
+                at = run(at + 1, " ")
+                at += text[at:at + 1] in ("'", '"')
+                end = run(at, small + capitals + digits + "+/_.=-")
+                return (at, end) if end > at else None
+        return None
+
+    def access(at: int) -> tuple[int, int] | None:
+        end = run(at + 4, capitals + digits)
+        return (at, end) if text.startswith("AKIA", at) and end > at + 4 else None
+
+    def digits_and_letters(at: int) -> tuple[int, int] | None:
+        end = run(at, digits + "abcdef")
+        return (at, end) if end > at else None
+
+    spans = []
+    for kind, match, least in (("assign", assignment, 6), ("access", access, 20),
+                               ("hex", digits_and_letters, 24)):
+        at = 0
+        while at < len(text):
+            if value := match(at):
+                if value[1] - value[0] >= least:
+                    spans.append((kind, at, value[1]))
+                at = value[1]
+            else:
+                at += 1
+    return sorted(spans, key=lambda span: (span[1], secret_scan.KINDS.index(span[0])))
+
+
+def test_spelled_kinds_equal_a_walk_over_random_texts():
+    pieces = ["password", "PassWD", "secret", "Token", "api_key", "APIKEY", "api", '"', "'", " ", "  ",
+              "=", ":", "abc", "123456", "-._/+", "AKIA", "QWERTY12", "0af9c", "0123456789abcdef",
+              "\u00e9", "\u212a", "\n", "\t"]
+    draw = random.Random(12)
+    seen = set()
+    for _ in range(20_000):
+        text = "".join(draw.choices(pieces, k=draw.randint(0, 14)))
+        spelled = [s for s in secret_spans(text) if s[0] in ("assign", "access", "hex")]
+        assert spelled == plain_spans(text), text
+        seen.update(kind for kind, _, _ in spelled)
+    assert seen == {"assign", "access", "hex"}
+
+
 def test_a_short_value_uses_up_its_text():
     assert found('secret=token"=abcdefgh', "assign") == []
 
