@@ -159,7 +159,7 @@ def train(docs: DataFrame, text_column: str = "text", folder: str | None = None)
 
     sums = _write(texts.mapInArrow(count_words, RUN_SCHEMA), parts, word_folder, 1, keep_words,
                   "part BIGINT, n BIGINT").toPandas().sort_values("part").n.to_numpy(np.int64)
-    words = SortedShards(word_folder, count=np.int64, before=np.int64)
+    words = SortedShards(word_folder, count=np.int64, before=np.int64).expect(len(sums))
     near_columns = {f"n{i}": np.uint32 for i in range(NEIGHBOURS)}
     total = int(sums.sum())
     if not total:

@@ -69,6 +69,12 @@ def shingle_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return hashed[distinct], np.concatenate([[0], np.cumsum(distinct)])[out]
 
 
+def set_hashes(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """One hash for each text's whole set: its size and the sum of its scattered shingles."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])[edges]
+    return mix(sums[1:] - sums[:-1] + np.diff(edges).astype(np.uint64) * _STEP)
+
+
 def index_keys(shingles: np.ndarray, documents: np.ndarray,
                frequent_from: int = FREQUENT) -> np.ndarray:
     """Keys under which a document with these shingles can meet a similar one.
@@ -178,9 +184,9 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     spark = docs.sparkSession
     folder = mounted_path(work_dir(spark, "shingles"))
-    copy_folder, count_folder, set_folder = (os.path.join(folder, name)
-                                             for name in ("copies", "counts", "sets"))
-    for name in (copy_folder, count_folder, set_folder):
+    copy_folder, count_folder, set_folder, group_folder = (
+        os.path.join(folder, name) for name in ("copies", "counts", "sets", "groups"))
+    for name in (copy_folder, count_folder, set_folder, group_folder):
         os.makedirs(name)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"),
@@ -190,53 +196,53 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 shingles, edges = shingle_sets(block)
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.rows.start, len(block)), pa.array(np.diff(edges)),
-                     pa.array((sums[edges[1:]] - sums[edges[:-1]]).view(np.int64))],
+                     pa.array(set_hashes(shingles, edges).view(np.int64))],
                     names=["doc_id", "n_shingles", "content"])
 
-    # Equal sums of scattered hashes and equal sizes stand for equal sets.
     measured = f"{folder}/measured"
     texts.mapInArrow(measure, "doc_id BIGINT, n_shingles BIGINT, content BIGINT") \
         .write.parquet(f"file://{measured}")
     sizes = spark.read.parquet(f"file://{measured}")
-    first = (sizes.where("n_shingles > 0").groupBy("n_shingles", "content")
-             .agg(F.min("doc_id").alias("first_id")))
-    classes = sizes.join(first, ["n_shingles", "content"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
 
-    def copy_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = np.unique(mix(batch.column(0).to_numpy().view(np.uint64)))
-            yield sorted_runs(hash_parts(ids, parts), ids, np.ones(len(ids)))
-
-    def keep(target: str, least: int):
+    def keep(target: str, kind: type, least: int | None):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part, keys, numbers in merged_parts(batches, 1):
-                kept = numbers[:, 0] >= least
+            written = 0
+            for part, keys, numbers in merged_parts(batches, 1, kind):
+                kept = np.full(len(keys), True) if least is None else numbers[:, 0] >= least
                 if kept.any():
-                    write_part(target, part, count=numbers[kept, 0],
-                               keys=keys[kept])
-            yield pa.RecordBatch.from_arrays([pa.array([1])], names=["done"])
+                    write_part(target, part, value=numbers[kept, 0], keys=keys[kept])
+                    written += 1
+            yield pa.RecordBatch.from_arrays([pa.array([written])], names=["written"])
         return run
 
-    def store(runs: DataFrame, target: str, least: int) -> SortedShards:
-        (runs.repartition(parts, "part").sortWithinPartitions("part")
-         .mapInArrow(keep(target, least), "done BIGINT").agg(F.sum("done")).collect())
-        return SortedShards(target, count=np.int64)
+    def store(runs: DataFrame, target: str, kind: type = np.uint32, least: int | None = None):
+        """A sorted table that all tasks can look values up in, of any size."""
+        written = (runs.repartition(parts, "part").sortWithinPartitions("part")
+                   .mapInArrow(keep(target, kind, least), "written BIGINT").agg(F.sum("written")).first())
+        return spark.sparkContext.broadcast(
+            SortedShards(target, value=np.int64).expect(written[0] or 0))
 
-    copies = spark.sparkContext.broadcast(
-        store(classes.where("first_id != doc_id").select("doc_id").mapInArrow(copy_runs, RUN_SCHEMA),
-              copy_folder, 1))
+    def id_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, ids = (column.to_numpy() for column in batch.columns)
+            keys = mix(keys.view(np.uint64))
+            order = np.argsort(keys)
+            yield sorted_runs(hash_parts(keys[order], parts), keys[order], ids[order], np.int64)
+
+    # Looking the first copy up, instead of joining it, leaves no task with all copies of a text.
+    copied = (sizes.where("n_shingles > 0").groupBy("content")
+              .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1"))
+    copies = store(copied.select("content", "first_id").mapInArrow(id_runs, RUN_SCHEMA),
+                   copy_folder, np.int64)
 
     def distinct_sets(batch: pa.RecordBatch):
         """Ids and shingle sets of a batch's documents, without copies of others."""
         for block in text_blocks(batch.column(1)):
             ids = batch.column(0).slice(block.rows.start, len(block)).to_numpy()
-            mixed, at = np.unique(mix(ids.view(np.uint64)), return_inverse=True)
-            original = (copies.value.find(mixed) < 0)[at]
             shingles, edges = shingle_sets(block)
+            original = copies.value.values("value", mix(set_hashes(shingles, edges)), ids) == ids
             size = np.diff(edges)
             wanted = np.repeat(original, size)
             yield ids[original], shingles[wanted], np.concatenate([[0], np.cumsum(size[original])])
@@ -248,19 +254,14 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                 keys, counts = np.unique(np.concatenate(found), return_counts=True)
                 yield sorted_runs(hash_parts(keys, parts), keys, counts)
 
-    counts = spark.sparkContext.broadcast(
-        store(texts.mapInArrow(count_shingles, RUN_SCHEMA), count_folder, 2))
+    counts = store(texts.mapInArrow(count_shingles, RUN_SCHEMA), count_folder, least=2)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file = TaskContext.get().partitionId() * 10_000
         for batch in batches:
             ids, sets, keys = [], [], []
             for block_ids, shingles, edges in distinct_sets(batch):
-                distinct, at = np.unique(shingles, return_inverse=True)
-                rows = counts.value.find(distinct)
-                documents = np.ones(len(distinct), np.int64)
-                documents[rows >= 0] = counts.value.take("count", rows[rows >= 0])
-                documents = documents[at]
+                documents = counts.value.values("value", shingles, 1)
                 for name, a, b in zip(block_ids, edges[:-1], edges[1:]):
                     if b > a and len(found := index_keys(shingles[a:b], documents[a:b],
                                                            frequent_from)):
@@ -299,6 +300,15 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     links = (texts.mapInArrow(index, RUN_SCHEMA).repartition(parts, "part")
              .sortWithinPartitions("part").mapInArrow(verify, "src BIGINT, dst BIGINT"))
-    found = connected_components(links).select(F.col("node").alias("first_id"), "component")
-    return classes.join(found, "first_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
+    linked = connected_components(links).select("node", "component")
+    groups = store(linked.mapInArrow(id_runs, RUN_SCHEMA), group_folder, np.int64)
+
+    def name_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, content = batch.column(0).to_numpy(), batch.column(2).to_numpy().view(np.uint64)
+            first = copies.value.values("value", mix(content), ids)
+            component = groups.value.values("value", mix(first.view(np.uint64)), first)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(component)],
+                                             names=["doc_id", "n_shingles", "component_id"])
+
+    return sizes.mapInArrow(name_groups, "doc_id BIGINT, n_shingles BIGINT, component_id BIGINT")

@@ -69,10 +69,10 @@ def gathered_parts(batches: Iterator[pa.RecordBatch], width: int,
         yield gather()
 
 
-def merged_parts(batches: Iterator[pa.RecordBatch],
-                 width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def merged_parts(batches: Iterator[pa.RecordBatch], width: int,
+                 kind: type = np.uint32) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """As ``gathered_parts``, with each key once and its numbers summed."""
-    for part, keys, numbers in gathered_parts(batches, width):
+    for part, keys, numbers in gathered_parts(batches, width, kind):
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         yield part, keys[first], np.add.reduceat(numbers.astype(np.int64), first, axis=0)
 
@@ -114,6 +114,13 @@ class SortedShards:
     def __len__(self) -> int:
         return int(self.starts[-1])
 
+    def expect(self, parts: int) -> SortedShards:
+        """This table, or an error if it lacks some of the ``parts`` that tasks have written."""
+        if len(self.parts) != parts:
+            raise ValueError(f"tasks wrote {parts} parts below {self.folder}, but {len(self.parts)} can "
+                             "be seen here; name a folder that all machines share")
+        return self
+
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_maps": {}}
 
@@ -142,3 +149,11 @@ class SortedShards:
             out[edges[i]:edges[i + 1]] = self._map(i, name)[rows[edges[i]:edges[i + 1]]
                                                             - self.starts[i]]
         return out
+
+    def values(self, name: str, keys: np.ndarray, default: np.ndarray | int) -> np.ndarray:
+        """Values of a column for keys in any order, ``default`` for those that are not there."""
+        distinct, at = np.unique(keys, return_inverse=True)
+        rows = self.find(distinct)
+        found = np.zeros(len(distinct), dtype=self.columns[name])
+        found[rows >= 0] = self.take(name, rows[rows >= 0])
+        return np.where((rows >= 0)[at], found[at], default)
