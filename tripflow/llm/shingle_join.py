@@ -103,13 +103,21 @@ class StoredSets:
         self.folder = folder
         self._maps: dict = {}
 
-    def get(self, file: int, row: int) -> tuple[int, np.ndarray]:
+    def _file(self, place: int) -> list[np.ndarray]:
+        file = place >> ROW_BITS
         if file not in self._maps:
-            self._maps[file] = [np.memmap(os.path.join(self.folder, f"{file:012d}.{name}"), kind, "r")
-                                for name, kind in (("ids", np.int64), ("edges", np.int64),
-                                                   ("shingles", np.uint64))]
-        ids, edges, shingles = self._maps[file]
-        return int(ids[row]), np.asarray(shingles[edges[row]:edges[row + 1]])
+            self._maps[file] = [
+                np.asarray(np.memmap(os.path.join(self.folder, f"{file:012d}.{name}"), kind, "r"))
+                for name, kind in (("ids", np.int64), ("edges", np.int64), ("shingles", np.uint64))]
+        return self._maps[file]
+
+    def id(self, place: int) -> int:
+        return int(self._file(place)[0][place & ((1 << ROW_BITS) - 1)])
+
+    def shingles(self, place: int) -> np.ndarray:
+        _, edges, shingles = self._file(place)
+        row = place & ((1 << ROW_BITS) - 1)
+        return shingles[edges[row]:edges[row + 1]]
 
 
 class Groups:
@@ -155,20 +163,55 @@ def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def _join_leaders(ids: list[int], sets: list[np.ndarray], sizes: np.ndarray,
+                  groups: Groups) -> list[tuple[int, int]]:
+    """Links from single documents to all that resemble them, for as long as they are many.
+
+    One pass over the sets finds all copies of a document, where comparing the
+    copies with each other would take the square of their number.
+    """
+    links, leader = [], 0
+    flat = np.concatenate(sets)
+    starts = np.cumsum(sizes) - sizes
+    led = np.zeros(len(ids), bool)
+    while True:
+        own = sets[leader]
+        at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
+        common = np.add.reduceat((own[at] == flat).astype(np.int64), starts)
+        match = similar(common, sizes[leader], sizes)
+        links += [(ids[leader], ids[i]) for i in np.flatnonzero(match)
+                  if groups.join(ids[leader], ids[i])]
+        many = (match & ~led).sum() > max(1, len(ids) // 64)
+        led |= match
+        if led.all() or not many:
+            return links
+        leader = int(np.argmin(led))
+
+
 def joining_links(ids: list[int], sets: list[np.ndarray], groups: Groups) -> list[tuple[int, int]]:
     """Links among documents that meet under a key, as far as they join different groups."""
-    links = []
     sizes = np.array(list(map(len, sets)))
-    blocks = [slice(i, i + ROWS) for i in range(0, len(ids), ROWS)]
+    links = _join_leaders(ids, sets, sizes, groups)
+    # Documents of one group lie side by side, so most of their blocks need no comparison.
+    tops = np.array([groups.top(x) for x in ids])
+    order = np.argsort(tops, kind="stable")
+    blocks = [order[i:i + ROWS] for i in range(0, len(ids), ROWS)]
     for i, rows in enumerate(blocks):
         for columns in blocks[i:]:
-            if len({groups.top(x) for x in ids[rows] + ids[columns]}) == 1:
+            if (tops[rows] == tops[rows[0]]).all():
+                columns = columns[tops[columns] != tops[rows[0]]]
+            if not len(columns):
                 continue
-            match = similar(_common(sets[rows], sets[columns]), sizes[rows, None], sizes[columns])
-            for row, column in np.argwhere(match):
-                a, b = ids[rows][row], ids[columns][column]
-                if groups.join(a, b):
-                    links.append((a, b))
+            match = similar(_common([sets[x] for x in rows], [sets[x] for x in columns]),
+                            sizes[rows, None], sizes[columns])
+            for row, others in zip(rows, match):
+                near, at = np.unique(tops[columns[others]], return_index=True)
+                apart = near != tops[row]
+                for other in columns[others][at[apart]]:
+                    groups.join(ids[row], ids[other])
+                    links.append((ids[row], ids[other]))
+                if apart.any():
+                    tops[np.isin(tops, np.append(near, tops[row]))] = groups.top(ids[row])
     return links
 
 
@@ -286,14 +329,16 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             ends = np.append(edges[1:], len(keys))
             links = []
             for a, b in zip(edges[ends - edges > 1], ends[ends - edges > 1]):
-                ids, sets = zip(*[stored.get(place >> ROW_BITS, place & ((1 << ROW_BITS) - 1))
-                                  for place in places[a:b, 0].tolist()])
+                here = places[a:b, 0].tolist()
+                ids = list(map(stored.id, here))
+                # Most keys bring the same documents together again and again.
+                if len(set(map(groups.top, ids))) == 1:
+                    continue
                 if len(ids) == 2:
-                    # Most keys join the same two documents again and again.
-                    if ids in compared or groups.top(ids[0]) == groups.top(ids[1]):
+                    if tuple(ids) in compared:
                         continue
-                    compared.add(ids)
-                links += joining_links(list(ids), list(sets), groups)
+                    compared.add(tuple(ids))
+                links += joining_links(ids, list(map(stored.shingles, here)), groups)
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(side) for side in zip(*links)],
                                                  names=["src", "dst"])
