@@ -73,10 +73,13 @@ def import_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_pseudonymised_passengers(people: DataFrame, out: str, seed: int = pseudonyms.DEFAULT_SEED,
-                                   id_space: int = pseudonyms.DEFAULT_ID_SPACE) -> None:
-    """Write ``passengers`` under ``out`` and, for the trip job, ``passenger_id_map``."""
+                                   id_space: int | None = None) -> None:
+    """Write ``passengers`` under ``out`` and, for the trip job, ``passenger_id_map``.
+
+    Without an ``id_space`` there is room for every passenger.
+    """
     ids_path = f"{out}/passenger_id_map"
-    pseudonyms.id_map(people, seed, id_space).write.parquet(ids_path)
+    pseudonyms.id_map(people, seed, id_space or pseudonyms.id_space_for(people)).write.parquet(ids_path)
     ids = people.sparkSession.read.parquet(ids_path)
     pseudonyms.pseudonymise_passengers(people, ids, pseudonyms.name_map(people, seed)) \
         .write.parquet(f"{out}/passengers")
