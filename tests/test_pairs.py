@@ -115,3 +115,12 @@ def test_manifests_and_repeats(spark):
     assert rows_of(pairs.teleport_manifests(t)) == [(1, [1, 2, 2, 2], 4)]
     assert rows_of(pairs.repeated_boardings(t)) == [(1, 2, 3, 2)]
     assert rows_of(pairs.inconsistent_teleports(t)) == [(1, 1, 2, 4)]
+
+
+def test_more_pairs_are_dealt_to_more_tasks(spark, monkeypatch):
+    t = legs(spark, [(p, trip, "aa", "zz", "2020-01-01") for trip in range(100) for p in range(12)])
+    few = pairs.pair_weights(t).rdd.getNumPartitions()
+    monkeypatch.setattr(pairs, "TASK_PAIRS", 100)
+    w = pairs.pair_weights(t)
+    assert w.rdd.getNumPartitions() == 72 > few
+    assert w.count() == 100 * 12 * 11 // 2
