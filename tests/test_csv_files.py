@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import sorted_rows
 from tripflow.operators import feed
-from tripflow.sources import read_passengers_csv
+from tripflow.sources import csv, read_passengers_csv
 from tripflow.sources.csv import PASSENGER_FIELDS, TELEPORT_FIELDS, landed_lines, read_csv_by_header
 
 NAMES = ["with space.csv", "ex[1].csv", "a%20b.csv", "plus+{x}?.csv"]
@@ -49,3 +49,12 @@ def test_an_open_quote_rejects_only_what_it_took(spark, scratch):
         ("bad.csv", 1), ("good.csv", 1), ("inch.csv", 1), ("inch.csv", 7)]
     assert sorted_rows(spark.read.parquet(f"{scratch}/quarantine").select("source_file", "line_no")) == [
         ("bad.csv", 3), ("header.csv", 1)]
+
+
+def test_headers_are_found_without_sorting_lines(spark, scratch):
+    for name, header in [("a", "x,y"), ("b", "y,x"), ("c", "x,y")]:
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(f"{header}\n1,2\n0,0\n")
+    found = csv._headers(spark, scratch)
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(len(files) for files, _ in csv._files_by_header(spark, scratch)) == [1, 2]

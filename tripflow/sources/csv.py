@@ -36,20 +36,31 @@ def _literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
-    """The files under ``path``, grouped by their header line and by whether records span lines."""
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """(file, one, other, spans): two digests of each file's header line, and whether records span lines.
+
+    The header is the first line of a file's first block.  Numbers are kept per file as
+    lines go by, while texts would have all lines sorted.
+    """
     if _exists(spark, path):
         path = _literal(path)
+    first = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
     lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), "value",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"),
+        F.col("_metadata.file_path").alias("file"), first.alias("at"),
+        F.xxhash64("value").alias("one"), F.xxhash64(F.lit(1), "value").alias("other"),
         (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("open"))
-    files = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"),
-                                      F.bool_or("open").alias("spans"))
+    return lines.groupBy("file").agg(
+        F.min_by("one", "at").alias("one"), F.min_by("other", "at").alias("other"),
+        F.bool_or("open").alias("spans"))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
+    """The files under ``path``, grouped by their header line and by whether records span lines."""
     # Only file names come to the driver, as they do for any read.
-    grouped = files.groupBy("header", "spans").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    grouped = _headers(spark, path).groupBy("one", "other", "spans") \
+        .agg(F.sort_array(F.collect_list("file")).alias("files"))
     return [([_literal(unquote(name)) for name in r.files], r.spans)
-            for r in grouped.orderBy("header", "spans").collect()]
+            for r in grouped.orderBy("files").collect()]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
