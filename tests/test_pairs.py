@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import legs, names, rows_of, sorted_rows
+from tripflow import session
 from tripflow.operators import frequency, pairs
 
 
@@ -124,3 +125,21 @@ def test_more_pairs_are_dealt_to_more_tasks(spark, monkeypatch):
     w = pairs.pair_weights(t)
     assert w.rdd.getNumPartitions() == 72 > few
     assert w.count() == 100 * 12 * 11 // 2
+
+
+@pytest.mark.parametrize("count", [
+    pairs.companion_edges, pairs.frequent_companions, pairs.companions_no_self_pairs,
+    pairs.companions_between_dates, pairs.companions_per_year])
+def test_more_pairs_are_added_up_by_more_tasks(spark, monkeypatch, count):
+    t = _trips(spark, {trip: range(100) for trip in range(4)}, {trip: "1997-01-01" for trip in range(4)})
+    monkeypatch.setattr(pairs, "TASK_PAIRS", 100)
+    counted = count(t)
+    assert counted.rdd.getNumPartitions() > 100
+    assert counted.count() == 100 * 99 / 2
+
+
+def test_more_legs_are_gathered_by_more_tasks(spark, monkeypatch):
+    t = _trips(spark, {trip: range(100) for trip in range(4)})
+    monkeypatch.setattr(session, "TASK_ROWS", 4)
+    assert pairs.trip_multiplicities(t, ["teleport_id"]).rdd.getNumPartitions() == 100
+    assert pairs.companions_of_passenger(t, 7).count() == 99

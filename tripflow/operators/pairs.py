@@ -7,8 +7,8 @@ passengers with their multiplicity ``m`` (a passenger listed twice has
 for ``m_p * m_q`` row pairs and a self-pair for ``m_p(m_p-1)/2``.  A large trip's
 passengers are dealt into blocks, as many as its size asks for, and every two
 blocks meet in a place of their own; the legs are shuffled once, to those places.
-No task or row ever holds a whole large trip, and the per-pair sums combine
-map-side before the last shuffle on the pair.
+No task or row ever holds a whole large trip, and the pairs are added up by as many
+tasks as their number asks for.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import year_of
 from tripflow.operators.cleaning import CLEAN_CTE
 from tripflow.operators.frequency import NAMES_FIRST_MATCH_CTE
+from tripflow.session import tasks_for
 
 _NUMBERED = """numbered AS (
   SELECT teleport_id, teleport_date, passenger_id,
@@ -135,17 +136,17 @@ WHERE d.dates > 1 OR r.routes > 1
 BLOCK = 256
 # Large trips whose sizes are handed to every task; more are joined like any table.
 LISTED_TRIPS = 100_000
-# Pairs formed by one task, on average; it holds their counts in memory.
+# Pairs formed or counted by one task, on average; it holds their counts in memory.
 TASK_PAIRS = 1_000_000
 
 
 def trip_multiplicities(legs: DataFrame, trip: list[str]) -> DataFrame:
     """(trip..., passenger_id, m): how many rows each passenger has on each trip.
 
-    The legs are hash-partitioned on the trip key once; the count and any
-    later self-join on the same key reuse that partitioning.
+    The legs are hash-partitioned on the trip key once, over as many tasks as they
+    ask for; the count and any later self-join on the same key reuse that partitioning.
     """
-    return (legs.select(*trip, "passenger_id").repartition(*trip)
+    return (legs.select(*trip, "passenger_id").repartition(tasks_for(legs), *trip)
             .groupBy(*trip, "passenger_id").agg(F.count(F.lit(1)).alias("m")))
 
 
@@ -182,9 +183,26 @@ def pair_weights(legs: DataFrame, trip: list[str] | None = None) -> DataFrame:
     where that block meets another or itself.  There are as many tasks as the number
     of pairs asks for, so a larger log does not need more memory for each.
     """
-    trip = trip or ["teleport_id"]
-    place = [*trip, "low", "high"]
+    return _weights_and_tasks(legs, trip or ["teleport_id"])[0]
+
+
+def weights_by_pair(legs: DataFrame, trip: list[str] | None = None,
+                    facts: DataFrame | None = None) -> DataFrame:
+    """``pair_weights`` with all rows of a pair in one task, ready to be added up there.
+
+    These tasks, too, are as many as the number of pairs asks for.  ``facts`` has one
+    row per trip, whose further columns all pairs of the trip get.
+    """
+    weights, tasks = _weights_and_tasks(legs, trip or ["teleport_id"], facts)
+    return weights.repartition(tasks, "passenger_id_1", "passenger_id_2")
+
+
+def _weights_and_tasks(legs: DataFrame, trip: list[str],
+                       facts: DataFrame | None = None) -> tuple[DataFrame, int]:
     legs, count = _with_blocks(legs, trip)
+    if facts is not None:
+        legs, trip = legs.join(facts, trip), facts.columns
+    place = [*trip, "low", "high"]
     tasks = max(legs.sparkSession.sparkContext.defaultParallelism, count // TASK_PAIRS)
     dealt = legs.withColumn(
         "own", F.pmod(F.xxhash64("passenger_id"), F.col("blocks")).cast("int"))
@@ -208,10 +226,10 @@ def pair_weights(legs: DataFrame, trip: list[str] | None = None) -> DataFrame:
     one, other = F.col("a.passenger_id"), F.col("b.passenger_id")
     weight = F.when(one == other, F.col("a.m") * (F.col("a.m") - 1) / 2) \
         .otherwise(F.col("a.m") * F.col("b.m"))
-    return (pairs.select(*trip, F.least(one, other).alias("passenger_id_1"),
-                         F.greatest(one, other).alias("passenger_id_2"),
-                         weight.cast("bigint").alias("weight"))
-            .where(F.col("weight") > 0))
+    weights = pairs.select(*trip, F.least(one, other).alias("passenger_id_1"),
+                           F.greatest(one, other).alias("passenger_id_2"),
+                           weight.cast("bigint").alias("weight"))
+    return weights.where(F.col("weight") > 0), tasks
 
 
 def weight_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -236,7 +254,7 @@ def raw_companion_pairs(legs: DataFrame) -> DataFrame:
 
 def companion_edges(legs: DataFrame) -> DataFrame:
     """Shared row-pair counts for every passenger pair that ever met (self-pairs included)."""
-    return (pair_weights(legs).groupBy("passenger_id_1", "passenger_id_2")
+    return (weights_by_pair(legs).groupBy("passenger_id_1", "passenger_id_2")
             .agg(F.sum("weight").cast("bigint").alias("teleports")))
 
 
@@ -252,7 +270,7 @@ def companions_no_self_pairs(legs: DataFrame, min_count: int = 4) -> DataFrame:
     same count the general pairing gives, so this is that count without
     the self-pairs.
     """
-    return (pair_weights(legs).where(F.col("passenger_id_1") < F.col("passenger_id_2"))
+    return (weights_by_pair(legs).where(F.col("passenger_id_1") < F.col("passenger_id_2"))
             .groupBy("passenger_id_1", "passenger_id_2")
             .agg(F.sum("weight").cast("bigint").alias("teleports"))
             .where(F.col("teleports") >= min_count))
@@ -299,7 +317,7 @@ def companions_between_dates(legs: DataFrame, min_count: int = 3,
     """
     _check_range(min_count, start, end)
     dated = legs.where(F.col("teleport_date").between(F.lit(start), F.lit(end)))
-    return (pair_weights(dated, ["teleport_id", "teleport_date"])
+    return (weights_by_pair(dated, ["teleport_id", "teleport_date"])
             .groupBy("passenger_id_1", "passenger_id_2")
             .agg(F.sum("weight").cast("bigint").alias("teleports"),
                  F.min("teleport_date").alias("first_date"),
@@ -314,7 +332,7 @@ def companions_per_year(legs: DataFrame, min_count: int = 3) -> DataFrame:
     year and one pass groups by (year, pair).
     """
     _check_range(min_count, dt.date.min, dt.date.max)
-    return (pair_weights(legs, ["teleport_id", "teleport_date"])
+    return (weights_by_pair(legs, ["teleport_id", "teleport_date"])
             .groupBy(year_of("teleport_date").alias("year"), "passenger_id_1", "passenger_id_2")
             .agg(F.sum("weight").cast("bigint").alias("teleports"),
                  F.min("teleport_date").alias("first_date"),
