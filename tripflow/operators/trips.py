@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import HOME
 from tripflow.operators import pairs
+from tripflow.session import tasks_for
 
 # Full-width Latin letters stand in Unicode in the order of the ASCII ones.
 _WIDE = "".join(chr(0xFF21 + i) for i in range(26)) + "".join(chr(0xFF41 + i) for i in range(26))
@@ -30,7 +31,8 @@ def conform_trips(legs: DataFrame) -> DataFrame:
     values = ["teleport_date", "origin", "destination"]
     coded = legs.select("teleport_id", "passenger_id", "teleport_date",
                         country_code(F.col("origin")).alias("origin"),
-                        country_code(F.col("destination")).alias("destination"))
+                        country_code(F.col("destination")).alias("destination")) \
+        .repartition(tasks_for(legs), "teleport_id")
     chosen = coded.groupBy("teleport_id").agg(
         *[F.mode(c, True).alias(f"the_{c}") for c in values])
     differs = F.lit(False)
