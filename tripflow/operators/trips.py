@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import HOME
@@ -13,6 +13,8 @@ from tripflow.session import tasks_for
 _WIDE = "".join(chr(0xFF21 + i) for i in range(26)) + "".join(chr(0xFF41 + i) for i in range(26))
 _NARROW = "abcdefghijklmnopqrstuvwxyz" * 2
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Country codes, and null.
+_CODES = 26 * 26 + 1
 
 
 def country_code(text: Column) -> Column:
@@ -61,13 +63,25 @@ def oversized_trips(trips: DataFrame, factor: float = 5) -> DataFrame:
 
 
 def companion_pairs_by_route(legs: DataFrame, min_count: int = 4) -> DataFrame:
-    """Frequent companion pairs split by the conformed route of the trips they shared."""
+    """Frequent companion pairs split by the conformed route of the trips they shared.
+
+    Pairs are formed once and carry their trip's route as a number.
+    """
     ids = ["passenger_id_1", "passenger_id_2"]
-    routes = conform_trips(legs).select("teleport_id", "origin", "destination")
-    frequent = pairs.frequent_companions(legs, min_count).select(*ids)
-    return (pairs.pair_weights(legs).join(frequent, ids).join(routes, "teleport_id")
-            .groupBy(*ids, "origin", "destination")
-            .agg(F.sum("weight").cast("bigint").alias("teleports")))
+    numbers = [F.coalesce((F.ascii(c) - 97) * 26 + F.ascii(F.substring(c, 2, 1)) - 96, F.lit(0))
+               for c in ("origin", "destination")]
+    routes = conform_trips(legs).select("teleport_id", (numbers[0] * _CODES + numbers[1]).alias("route"))
+    shared = pairs.weights_by_pair(legs, facts=routes).groupBy(*ids, "route") \
+        .agg(F.sum("weight").cast("bigint").alias("teleports"))
+    in_all = F.sum("teleports").over(Window.partitionBy(*ids))
+
+    def code(number: Column) -> Column:
+        letters = F.concat(F.char(F.floor((number - 1) / 26) + 97), F.char((number - 1) % 26 + 97))
+        return F.when(number > 0, letters)
+
+    return shared.withColumn("in_all", in_all).where(F.col("in_all") >= min_count).select(
+        *ids, code(F.floor(F.col("route") / _CODES)).alias("origin"),
+        code(F.col("route") % _CODES).alias("destination"), "teleports")
 
 
 def crowd_sizes(legs: DataFrame) -> DataFrame:
