@@ -1,5 +1,6 @@
 import collections
 import itertools
+import os
 import random
 
 import numpy as np
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import rows_of
+from tripflow import session
 from tripflow.operators import graph
 
 
@@ -105,3 +107,12 @@ def test_round_limits_are_errors_not_results(spark):
         graph.hop_distances(chain, max_rounds=2)
     with pytest.raises(RuntimeError, match="after 2 rounds"):
         graph.pagerank(chain, max_rounds=2)
+
+
+def test_rank_rounds_keep_the_last_tables_only(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "checkpoint_root", lambda spark: scratch)
+    ranks = graph.pagerank(_edges(spark, [(1, 2), (2, 3), (3, 1), (1, 3)]).selectExpr("*", "1 AS weight"), tol=0.01)
+    assert abs(sum(r["rank"] for r in ranks.collect()) - 1) < 1e-9
+    kept = [name for folder in os.listdir(f"{scratch}/tripflow") if folder.startswith("ranks-")
+            for name in os.listdir(f"{scratch}/tripflow/{folder}")]
+    assert sorted(kept) == ["0", "1", "start"]
