@@ -42,6 +42,17 @@ def test_the_largest_groups(spark):
     assert parties.travel_parties(legs(spark, [])).collect() == []
 
 
+def test_passing_acquaintances_cost_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(parties, "work_dir", lambda *_: scratch + "/parties")
+    # Everybody meets everybody once or twice, but only 0 and 1 travel together again and again.
+    rows = [(p, 10 * p + q) for p in range(9) for q in range(p)] + [(q, 10 * p + q) for p in range(9) for q in range(p)]
+    rows += [(p, 100 + trip) for p in (0, 1) for trip in range(4)]
+    t = legs(spark, [(p, trip, "a", "b", "1997-01-01") for p, trip in rows])
+    assert sorted_rows(parties.travel_parties(t)) == [([0, 1], 5)]
+    followed = spark.read.parquet(f"{scratch}/parties/added")
+    assert {r.core for r in followed.select("core").distinct().collect()} == {0, 1}
+
+
 def test_job(spark, small_dir):
     aboard = defaultdict(set)
     for r in tables.teleports(spark, small_dir).collect():
