@@ -72,6 +72,14 @@ def test_similar_names_equal_comparing_all(spark):
     assert sorted_rows(names.similar_names(names.bearers(people_table(spark, people)))) == similar(people)
 
 
+def test_names_unlike_all_others_are_not_compared(spark, scratch, monkeypatch):
+    monkeypatch.setattr(names, "work_dir", lambda *_: scratch + "/shared")
+    people = [(1, "Anna", "Berg"), (2, "Ana", "Borg"), (3, "Wilhelmine", "Quast"), (4, "Otto", "Zyx")]
+    found = sorted_rows(names.similar_names(names.bearers(people_table(spark, people))))
+    assert found == [("ana borg", "anna berg", 2, 1, 1)]
+    assert {r.name for r in spark.read.parquet(scratch + "/shared").collect()} == {"anna berg", "ana borg"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_similar_names_job(spark, data_root, folder):
     path = f"{data_root}/{folder}"

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 
 from tripflow.operators.feed import accepted_lines, ingest_passenger_feed
 from tripflow.operators.frequency import names_first_match
+from tripflow.session import tasks_for, work_dir
 
 
 def names_at_landing(trip_lines: DataFrame, name_lines: DataFrame,
@@ -68,23 +69,30 @@ def similar_names(borne: DataFrame) -> DataFrame:
     same passenger bears are left out.
 
     Two such names can be made equal by leaving out at most two letters of each,
-    also when only their first ``BEGINNING`` letters are looked at.  So names are
-    joined by those shortened beginnings, and only what meets there is compared.
+    also when only their first ``BEGINNING`` letters are looked at.  So names that have
+    a shortened beginning in common are compared.  Most of these beginnings belong to one
+    name alone and are dropped at once; until then digests stand for the names.
     """
-    names = borne.groupBy("name").agg(F.count(F.lit(1)).alias("passengers"),
-                                      F.min("passenger_id").alias("somebody"))
+    # Names are few bytes but have many shortened beginnings, so all cores take a share.
+    names = borne.repartition(tasks_for(borne), "name").groupBy("name").agg(
+        F.count(F.lit(1)).alias("passengers"), F.min("passenger_id").alias("somebody"))
     # Leaving out letters i and j; with i = j one letter, and with both at 0 none.
     shortened = F.expr(
         "flatten(transform(sequence(0, length(start)), i -> transform(sequence(i, length(start)), "
         "j -> concat(substring(start, 1, i - 1), substring(start, i + 1, greatest(j - i - 1, 0)), "
         "substring(start, greatest(i, j) + 1)))))")
+    digest = F.xxhash64("name").alias("digest")
     keys = names.withColumn("start", F.substring("name", 1, BEGINNING)).select(
-        "name", F.explode(F.array_distinct(F.transform(shortened, lambda s: F.xxhash64(s)))).alias("key"))
-    one, other = keys.toDF("name_1", "key"), keys.toDF("name_2", "key")
-    edits = F.levenshtein("name_1", "name_2", 2)
-    close = (one.join(other, "key").where(F.col("name_1") <= F.col("name_2"))
-             .select("name_1", "name_2").distinct()
-             .withColumn("edits", edits.cast("bigint")).where(F.col("edits") >= 0))
+        digest, F.explode(F.array_distinct(F.transform(shortened, lambda s: F.xxhash64(s)))).alias("key"))
+    shared = keys.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where(F.col("n") > 1)
+    path = work_dir(borne.sparkSession, "shared-beginnings")
+    shared.join(names.select("name", digest), "digest").select("name", "key").write.parquet(path)
+    met = borne.sparkSession.read.parquet(path)
+    edits = F.levenshtein("name_1", "name_2", 2).cast("bigint")
+    close = (met.toDF("name_1", "key").join(met.toDF("name_2", "key"), "key")
+             .where(F.col("name_1") < F.col("name_2")).select("name_1", "name_2").distinct()
+             .withColumn("edits", edits).where(F.col("edits") >= 0)
+             .unionAll(names.select("name", "name", F.lit(0).cast("bigint"))))
     sides = [names.toDF(f"name_{i}", f"passengers_{i}", f"somebody_{i}") for i in (1, 2)]
     same_person = ((F.col("passengers_1") == 1) & (F.col("passengers_2") == 1)
                    & (F.col("somebody_1") == F.col("somebody_2")))
