@@ -2,6 +2,7 @@ import datetime as dt
 import random
 
 from tests.helpers import legs, rows_of, sorted_rows
+from tripflow import session
 from tripflow.operators import paths
 
 
@@ -102,3 +103,11 @@ def test_profiles(spark):
     people = spark.createDataFrame([(1, "x", "y")], "passenger_id BIGINT, first_name STRING, last_name STRING")
     got = rows_of(paths.passenger_profiles(t, people))
     assert got == [(1, 3, 2, dt.date(2023, 1, 1), dt.date(2023, 2, 1), 2, 5, "x", "y")]
+
+
+def test_longer_logs_are_searched_for_runs_by_more_tasks(spark, monkeypatch):
+    t = legs(spark, [(p, trip, "no", "pt", f"1999-02-{trip + 1:02}") for p in range(20) for trip in range(20)])
+    monkeypatch.setattr(session, "TASK_ROWS", 4)
+    days = paths._chunk_summaries(t, "zz")
+    assert days.rdd.getNumPartitions() == 100
+    assert sorted_rows(paths.longest_runs(t)) == [(p, 40) for p in range(20)]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import HOME, is_home
 from tripflow.operators.cleaning import CLEAN_CTE
 from tripflow.operators.frequency import NAMES_FIRST_MATCH_CTE, names_first_match
+from tripflow.session import tasks_for
 
 LEG_ORDER = ["teleport_date", "teleport_id", "origin", "destination"]
 
@@ -144,7 +145,10 @@ def _chunk_summaries(legs: DataFrame, home: str) -> DataFrame:
     suffix run, and the largest later difference the best inner run.  The
     day's first and last stops are constant within the day and ride along
     as grouping keys, which keeps the aggregate numeric and hash-based.
+    There are as many tasks as the log asks for, and they share it by passenger and day.
     """
+    legs = legs.select("passenger_id", "teleport_date", "teleport_id", "origin", "destination") \
+        .repartition(tasks_for(legs), "passenger_id", "teleport_date")
     chunk = Window.partitionBy("passenger_id", "teleport_date") \
         .orderBy("teleport_id", "origin", "destination")
     before = chunk.rowsBetween(Window.unboundedPreceding, -1)
